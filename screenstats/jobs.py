@@ -13,7 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from screenstats.plans import catalog as cat
+from screenstats.plans import people as ppl
 from screenstats.plans import questions as q
+from screenstats.plans import rankings as rk
+from screenstats.plans import regions as rg
+from screenstats.plans import search as srch
+from screenstats.plans import series as ser
 from screenstats.session import run_dir
 from screenstats.sinks import tsv as sinks
 from screenstats.sources.schema import ALIASES, CREDITS, CREW, EPISODES, PEOPLE, RATINGS, TITLES, TableSpec
@@ -199,3 +204,117 @@ def votes_by_alias_count(spark: SparkSession, root: str, fmt: str = "parquet") -
 
 def top_adult_genres(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     return q.top_adult_genres(cleaned(spark, root, fmt).titles)
+
+
+# -- rankings, rollups and rating summaries -----------------------------------
+
+
+def weighted_top_movies(spark: SparkSession, root: str, fmt: str = "parquet", m: int = 25000) -> DataFrame:
+    c = catalog(spark, root, fmt)
+    return rk.weighted_top_movies(c.titles, c.ratings, m=m)
+
+
+def top_titles_per_genre(spark: SparkSession, root: str, fmt: str = "parquet", min_votes: int = 1000) -> DataFrame:
+    c = catalog(spark, root, fmt)
+    return rk.top_titles_per_genre(c.titles, c.ratings, min_votes=min_votes)
+
+
+def genre_share_by_decade(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return rk.genre_share_by_decade(catalog(spark, root, fmt).titles)
+
+
+def title_count_rollup(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    c = catalog(spark, root, fmt)
+    return rk.title_count_rollup(c.titles, c.ratings)
+
+
+def movies_per_year_growth(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return rk.movies_per_year_growth(catalog(spark, root, fmt).titles)
+
+
+def rating_coverage_by_type(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    c = catalog(spark, root, fmt)
+    return rk.rating_coverage_by_type(c.titles, c.ratings)
+
+
+def rating_vote_correlation_by_type(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    c = catalog(spark, root, fmt)
+    return rk.rating_vote_correlation_by_type(c.titles, c.ratings)
+
+
+# -- people ----------------------------------------------------------------------
+
+
+def person_career_span(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    c = catalog(spark, root, fmt)
+    return ppl.person_career_span(c.credits, c.titles, c.people)
+
+
+def director_filmography(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    c = catalog(spark, root, fmt)
+    return ppl.director_filmography(c.crew, c.titles, c.ratings)
+
+
+def profession_counts(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    c = catalog(spark, root, fmt)
+    return ppl.profession_counts(c.people, c.credits)
+
+
+def known_for_ratings(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    c = catalog(spark, root, fmt)
+    return ppl.known_for_ratings(c.people, c.titles, c.ratings)
+
+
+def crew_credit_agreement(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    c = catalog(spark, root, fmt)
+    return ppl.crew_credit_agreement(c.crew, c.credits)
+
+
+def credits_by_category_year(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    c = catalog(spark, root, fmt)
+    return ppl.credits_by_category_year(c.credits, c.titles)
+
+
+def people_namesakes(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return ppl.people_namesakes(catalog(spark, root, fmt).people)
+
+
+# -- series ----------------------------------------------------------------------
+
+
+def series_summary(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    c = catalog(spark, root, fmt)
+    return ser.series_summary(c.titles, c.episodes, c.ratings)
+
+
+def season_rating_trend(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    c = catalog(spark, root, fmt)
+    return ser.season_rating_trend(c.episodes, c.ratings)
+
+
+def episode_numbering_gaps(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return ser.episode_numbering_gaps(catalog(spark, root, fmt).episodes)
+
+
+# -- regions and text ------------------------------------------------------------
+
+
+def region_language_counts(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return rg.region_language_counts(catalog(spark, root, fmt).aliases)
+
+
+def alias_title_matches(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    c = catalog(spark, root, fmt)
+    return rg.alias_title_matches(c.aliases, c.titles)
+
+
+def title_word_frequency(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return srch.title_word_frequency(catalog(spark, root, fmt).titles)
+
+
+DEFAULT_SEARCH_PHRASE = "kafé"
+
+
+def title_search(spark: SparkSession, root: str, fmt: str = "parquet", phrase: str = DEFAULT_SEARCH_PHRASE) -> DataFrame:
+    c = catalog(spark, root, fmt)
+    return srch.title_search(c.titles, c.aliases, phrase)
