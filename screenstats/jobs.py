@@ -13,16 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from screenstats.plans import catalog as cat
+from screenstats.plans import feed as fd
 from screenstats.plans import people as ppl
+from screenstats.plans import quality as qa
 from screenstats.plans import questions as q
 from screenstats.plans import rankings as rk
 from screenstats.plans import regions as rg
 from screenstats.plans import search as srch
 from screenstats.plans import series as ser
+from screenstats.plans.ratings_table import apply_rating_updates
 from screenstats.session import run_dir
+from screenstats.sources.feed import load_feed
 from screenstats.sinks import tsv as sinks
-from screenstats.sources.schema import ALIASES, CREDITS, CREW, EPISODES, PEOPLE, RATINGS, TITLES, TableSpec
-from screenstats.sources.tsv import load_table
+from screenstats.sources.schema import ALIASES, ALL_TABLES, CREDITS, CREW, EPISODES, PEOPLE, RATINGS, TITLES, TableSpec
+from screenstats.sources.tsv import load_table, read_dump, read_dump_parquet
 
 
 def catalog(spark: SparkSession, root: str, fmt: str = "parquet") -> cat.Catalog:
@@ -33,6 +37,12 @@ def cleaned(spark: SparkSession, root: str, fmt: str = "parquet") -> cat.Catalog
     return cat.clean_catalog(catalog(spark, root, fmt))
 
 
+def dump_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """The seven tables in their dump form, keyed by table name."""
+    reader = read_dump if fmt == "tsv" else read_dump_parquet
+    return {spec.name: reader(spark, spec, cat.table_path(root, spec, fmt)) for spec in ALL_TABLES}
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a Parquet table and return the table read back."""
     df.write.mode("overwrite").parquet(path)
@@ -318,3 +328,56 @@ DEFAULT_SEARCH_PHRASE = "kafé"
 def title_search(spark: SparkSession, root: str, fmt: str = "parquet", phrase: str = DEFAULT_SEARCH_PHRASE) -> DataFrame:
     c = catalog(spark, root, fmt)
     return srch.title_search(c.titles, c.aliases, phrase)
+
+
+# -- data quality ----------------------------------------------------------------
+
+
+def column_null_profile(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return qa.column_null_profile(dump_tables(spark, root, fmt))
+
+
+def duplicate_keys(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return qa.duplicate_keys(dump_tables(spark, root, fmt))
+
+
+def orphan_references(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return qa.orphan_references(dump_tables(spark, root, fmt))
+
+
+def invalid_values(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return qa.invalid_values(dump_tables(spark, root, fmt))
+
+
+# -- the rating update feed --------------------------------------------------------
+
+
+def feed(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """The rating update feed below ``root`` (``rating_updates.parquet`` or ``rating.updates.tsv``)."""
+    name = "rating_updates.parquet" if fmt == "parquet" else "rating.updates.tsv"
+    return load_feed(spark, f"{root.rstrip('/')}/{name}", fmt=fmt)
+
+
+def dedupe_update_feed(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Write and return the feed with repeated deliveries removed."""
+    return write_table(fd.dedupe_update_feed(feed(spark, root, fmt)), run_dir(spark, "feed-deduplicated"))
+
+
+def feed_lateness_by_day(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return fd.feed_lateness_by_day(feed(spark, root, fmt))
+
+
+def daily_vote_gain(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return fd.daily_vote_gain(feed(spark, root, fmt))
+
+
+def trending_titles(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return fd.trending_titles(feed(spark, root, fmt), catalog(spark, root, fmt).titles)
+
+
+def merge_rating_updates(spark: SparkSession, root: str, fmt: str = "parquet", table_path: str | None = None) -> DataFrame:
+    """Keep a ratings table current from the feed.  Without ``table_path`` a
+    new table is started below the shared folder from the loaded ratings."""
+    target = table_path or run_dir(spark, "ratings-current")
+    initial = catalog(spark, root, fmt).ratings
+    return apply_rating_updates(spark, target, feed(spark, root, fmt), initial=initial)

@@ -1,0 +1,53 @@
+"""Replacing a table folder with a new version of itself.
+
+Spark cannot overwrite a folder it is still reading from, so a job that
+rewrites a table in place writes the new version beside it and then swaps the
+folders with the Hadoop FileSystem: ``table`` -> ``table.previous``,
+``table.next`` -> ``table``, then the previous version is removed.  If a job
+stops between those steps, :func:`recover` finishes the swap on the next run,
+so the table is never lost and never half-written.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def _complete(fs, jvm, path) -> bool:
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+
+
+def recover(spark: SparkSession, path: str) -> None:
+    """Finish a swap that a stopped job left half done."""
+    fs, table, jvm = _fs(spark, path)
+    nxt = jvm.org.apache.hadoop.fs.Path(path + ".next")
+    prev = jvm.org.apache.hadoop.fs.Path(path + ".previous")
+    if not fs.exists(table) and fs.exists(nxt) and _complete(fs, jvm, nxt):
+        fs.rename(nxt, table)
+    if fs.exists(table) and _complete(fs, jvm, table):
+        if fs.exists(prev):
+            fs.delete(prev, True)
+        if fs.exists(nxt):
+            fs.delete(nxt, True)
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` (which may read ``path``) as the new content of ``path``."""
+    spark = df.sparkSession
+    recover(spark, path)
+    df.write.mode("overwrite").parquet(path + ".next")
+    fs, table, jvm = _fs(spark, path)
+    nxt = jvm.org.apache.hadoop.fs.Path(path + ".next")
+    prev = jvm.org.apache.hadoop.fs.Path(path + ".previous")
+    if fs.exists(table):
+        fs.rename(table, prev)
+    fs.rename(nxt, table)
+    if fs.exists(prev):
+        fs.delete(prev, True)
+    return spark.read.parquet(path)

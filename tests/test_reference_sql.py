@@ -27,6 +27,7 @@ ORDERED = {
     "top_directors_least_voted",
     "votes_by_alias_count",
     "top_adult_genres",
+    "trending_titles",
 }
 
 BATCH_JOBS = [n for n in reference_sql_names() if hasattr(jobs, n) and not n.startswith("load_")]
