@@ -21,8 +21,10 @@ from screenstats.plans import rankings as rk
 from screenstats.plans import regions as rg
 from screenstats.plans import search as srch
 from screenstats.plans import series as ser
+from screenstats.plans import title_dump as tdump
 from screenstats.plans.ratings_table import apply_rating_updates
 from screenstats.session import run_dir
+from screenstats.sources import dump_lines as dl
 from screenstats.sources.feed import load_feed
 from screenstats.sinks import tsv as sinks
 from screenstats.sources.schema import ALIASES, ALL_TABLES, CREDITS, CREW, EPISODES, PEOPLE, RATINGS, TITLES, TableSpec
@@ -381,3 +383,42 @@ def merge_rating_updates(spark: SparkSession, root: str, fmt: str = "parquet", t
     target = table_path or run_dir(spark, "ratings-current")
     initial = catalog(spark, root, fmt).ratings
     return apply_rating_updates(spark, target, feed(spark, root, fmt), initial=initial)
+
+
+# -- delivered title dumps ---------------------------------------------------------
+
+
+def dump_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Numbered lines of delivered title dump files (``dump_lines.parquet``)."""
+    return dl.lines_form(spark.read.parquet(f"{root.rstrip('/')}/dump_lines.parquet"))
+
+
+def parse_title_dump(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return the title rows parsed permissively from dump lines."""
+    return write_table(dl.parse_lines(dump_lines(spark, root)), run_dir(spark, "dump-parsed"))
+
+
+def validate_title_dump(spark: SparkSession, root: str) -> DataFrame:
+    """Validate dump lines: write accepted lines as parsed title rows, rejected
+    lines with their reason to a quarantine table and the per-file counts;
+    return the quarantine table."""
+    lines = dump_lines(spark, root)
+    out = run_dir(spark, "dump-validated")
+    checked = write_table(dl.check_lines(lines), f"{out}/checked")
+    write_table(dl.accepted_rows(lines, checked), f"{out}/accepted")
+    write_table(dl.counts_per_file(checked), f"{out}/counts")
+    return write_table(dl.rejected_lines(checked), f"{out}/quarantine")
+
+
+def upsert_title_dump(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Quarantine rejected dump lines and write the titles table with the
+    dump's valid rows upserted; returns the merged table."""
+    lines = dump_lines(spark, root)
+    out = run_dir(spark, "dump-upserted")
+    write_table(dl.rejected_lines(dl.check_lines(lines)), f"{out}/quarantine")
+    merged = tdump.upsert_title_dump(catalog(spark, root, fmt).titles, lines)
+    return write_table(merged, f"{out}/titles")
+
+
+def title_dump_changes(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return tdump.title_dump_changes(catalog(spark, root, fmt).titles, dump_lines(spark, root))
