@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from screenstats.plans import catalog as cat
+from screenstats.plans import costars as cs
 from screenstats.plans import feed as fd
 from screenstats.plans import people as ppl
 from screenstats.plans import quality as qa
@@ -422,3 +423,26 @@ def upsert_title_dump(spark: SparkSession, root: str, fmt: str = "parquet") -> D
 
 def title_dump_changes(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     return tdump.title_dump_changes(catalog(spark, root, fmt).titles, dump_lines(spark, root))
+
+
+# -- co-stars --------------------------------------------------------------------------
+
+
+def frequent_costar_pairs(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return cs.frequent_costar_pairs(catalog(spark, root, fmt).credits)
+
+
+def frequent_director_actor_pairs(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return cs.frequent_director_actor_pairs(catalog(spark, root, fmt).credits)
+
+
+def costar_degrees(spark: SparkSession, root: str, fmt: str = "parquet", source: str = "nm0000007") -> DataFrame:
+    return cs.costar_degrees(catalog(spark, root, fmt).credits, source)
+
+
+def costar_components(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return cs.costar_components(catalog(spark, root, fmt).credits)
+
+
+def person_pagerank(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return cs.person_pagerank(catalog(spark, root, fmt).credits)

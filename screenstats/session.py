@@ -39,10 +39,43 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
-    Used by iterative jobs so that plans stay small and a lost executor only
-    costs the current step."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+
+class IterationStore:
+    """Materialises the state of an iterative job, one Parquet table per step.
+
+    Each step is written below a folder this store creates in the shared
+    folder and read back, which cuts the plan (and its accumulated
+    constraints) so it stays small however many steps run, and a lost
+    executor costs only the current step.  Tables of superseded steps, which
+    this store wrote itself, are removed as soon as a newer one exists.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.root = run_dir(spark, label)
+        self.step = 0
+        self.live: dict[str, str] = {}
+
+    def save(self, df, name: str = "state"):
+        """Write ``df`` as the new version of ``name`` and return it read back."""
+        self.step += 1
+        path = f"{self.root}/{name}-{self.step:05d}"
+        df.write.mode("overwrite").parquet(path)
+        previous = self.live.get(name)
+        self.live[name] = path
+        if previous:
+            _delete(self.spark, previous)
+        return self.spark.read.parquet(path)
+
+
+def cut_lineage(df, label: str = "step"):
+    """Materialise ``df`` once as a Parquet table in the shared folder and
+    return it read back (a fresh plan)."""
+    path = run_dir(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
