@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from screenstats.plans import approx as ax
 from screenstats.plans import catalog as cat
 from screenstats.plans import costars as cs
 from screenstats.plans import feed as fd
@@ -446,3 +447,20 @@ def costar_components(spark: SparkSession, root: str, fmt: str = "parquet") -> D
 
 def person_pagerank(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     return cs.person_pagerank(catalog(spark, root, fmt).credits)
+
+
+# -- approximate aggregates ------------------------------------------------------------
+
+
+def approx_distinct_performers_per_genre(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    c = catalog(spark, root, fmt)
+    return ax.approx_distinct_performers_per_genre(c.titles, c.credits)
+
+
+def approx_rating_quantiles_by_type(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    c = catalog(spark, root, fmt)
+    return ax.approx_rating_quantiles_by_type(c.titles, c.ratings)
+
+
+def approx_top_credited_people(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return ax.approx_top_credited_people(catalog(spark, root, fmt).credits)
