@@ -16,6 +16,7 @@ from screenstats.plans import approx as ax
 from screenstats.plans import catalog as cat
 from screenstats.plans import costars as cs
 from screenstats.plans import feed as fd
+from screenstats.plans import models as ml
 from screenstats.plans import people as ppl
 from screenstats.plans import quality as qa
 from screenstats.plans import questions as q
@@ -464,3 +465,15 @@ def approx_rating_quantiles_by_type(spark: SparkSession, root: str, fmt: str = "
 
 def approx_top_credited_people(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     return ax.approx_top_credited_people(catalog(spark, root, fmt).credits)
+
+
+# -- learned fills ----------------------------------------------------------------------
+
+
+def rating_regression(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    c = catalog(spark, root, fmt)
+    return ml.rating_regression(c.titles, c.ratings)
+
+
+def adult_flag_imputation(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return ml.adult_flag_imputation(dump_tables(spark, root, fmt)["title_basics"])
