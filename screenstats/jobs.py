@@ -16,6 +16,7 @@ from screenstats.plans import approx as ax
 from screenstats.plans import catalog as cat
 from screenstats.plans import costars as cs
 from screenstats.plans import feed as fd
+from screenstats.plans import genres as gn
 from screenstats.plans import models as ml
 from screenstats.plans import people as ppl
 from screenstats.plans import quality as qa
@@ -477,3 +478,9 @@ def rating_regression(spark: SparkSession, root: str, fmt: str = "parquet") -> D
 
 def adult_flag_imputation(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     return ml.adult_flag_imputation(dump_tables(spark, root, fmt)["title_basics"])
+
+
+def genre_classifier(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Predicted genres for titles without genres, learned from tagged titles."""
+    c = catalog(spark, root, fmt)
+    return gn.genre_classifier(c.titles, c.credits, c.aliases)

@@ -55,3 +55,37 @@ def test_adult_flag_output(spark, folder):
     raw = jobs.dump_tables(spark, folder)["title_basics"]
     assert out.count() == raw.filter(F.col("isAdult").isNull()).count()
     assert dict(out.dtypes)["is_adult_predicted"] == "boolean"
+
+
+def micro_f1(predicted, truth):
+    tp = predicted.join(truth, ["tconst", "genre"]).count()
+    if tp == 0:
+        return 0.0
+    precision, recall = tp / predicted.count(), tp / truth.count()
+    return 2 * precision * recall / (precision + recall)
+
+
+def test_genre_classifier_beats_majority_genre(spark, folder):
+    from screenstats.plans import genres as gn
+
+    c = jobs.catalog(spark, folder)
+    tokens = gn.title_tokens(c.titles, c.credits, c.aliases)
+    labels = gn.title_labels(c.titles)
+    train = labels.filter(~held_out(labels))
+    test_ids = labels.filter(held_out(labels)).select("tconst").distinct()
+    truth = labels.join(test_ids, "tconst", "left_semi")
+    lifts, weights, prior = gn.fit(tokens.join(train.select("tconst").distinct(), "tconst", "left_semi"), train)
+    predicted = gn.predict(tokens.join(test_ids, "tconst", "left_semi"), lifts, weights, prior).select(
+        "tconst", F.explode("predicted_genres").alias("genre")
+    )
+    majority = prior.orderBy(F.desc("prior"), F.asc("genre")).first()["genre"]
+    baseline = test_ids.select("tconst", F.lit(majority).alias("genre"))
+    assert micro_f1(predicted, truth) > micro_f1(baseline, truth)
+
+
+def test_genre_classifier_covers_untagged_titles(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    out = jobs.genre_classifier(spark, folder)
+    untagged = jobs.catalog(spark, folder).titles.filter(F.col("genres").isNull())
+    assert sorted(r[0] for r in out.select("tconst").collect()) == sorted(r[0] for r in untagged.select("tconst").collect())
+    assert out.filter(F.size("predicted_genres") < 1).count() == 0
