@@ -24,14 +24,19 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from screenstats.session import cut_lineage
 
-def _busy(memberships: DataFrame, member: str, degree: int) -> DataFrame:
-    degrees = memberships.groupBy(member).agg(F.count(F.lit(1)).alias("deg"))
+
+def _degrees(memberships: DataFrame, member: str) -> DataFrame:
+    """Groups per member, kept for the rounds of one search."""
+    return memberships.groupBy(member).agg(F.count(F.lit(1)).alias("deg")).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _busy(memberships: DataFrame, degrees: DataFrame, member: str, degree: int) -> DataFrame:
     return memberships.join(degrees.filter(F.col("deg") >= degree).select(member), member, "left_semi")
 
 
-def _first_bound(memberships: DataFrame, member: str, k: int) -> int:
-    degrees = memberships.groupBy(member).agg(F.count(F.lit(1)).alias("deg"))
+def _first_bound(degrees: DataFrame, k: int) -> int:
     row = degrees.orderBy(F.desc("deg")).limit(4 * k).agg(F.min("deg")).first()
     return max(1, int(row[0] or 1))
 
@@ -55,20 +60,25 @@ def top_shared_pairs(
     a, b = names
     symmetric = right is None
     right = left if symmetric else right
+    left_deg = _degrees(left, member)
+    right_deg = left_deg if symmetric else _degrees(right, member)
 
     def counted(bound: int) -> DataFrame:
-        l = _busy(left, member, bound).select(group, F.col(member).alias(a))
-        r = _busy(right, member, bound).select(group, F.col(member).alias(b))
+        l = _busy(left, left_deg, member, bound).select(group, F.col(member).alias(a))
+        r = _busy(right, right_deg, member, bound).select(group, F.col(member).alias(b))
         cond = F.col(a) < F.col(b) if symmetric else F.col(a) != F.col(b)
         return l.join(r, group).filter(cond).groupBy(a, b).agg(F.count(F.lit(1)).alias(count_name))
 
     order = [F.desc(count_name), F.asc(a), F.asc(b)]
-    bound = min(_first_bound(left, member, k), _first_bound(right, member, k))
+    bound = min(_first_bound(left_deg, k), _first_bound(right_deg, k))
     while True:
         pairs = counted(bound).persist(StorageLevel.MEMORY_AND_DISK)
         reached = pairs.filter(F.col(count_name) >= bound).count()
         if reached >= k or bound == 1:
-            return pairs.orderBy(*order).limit(k)
+            top = cut_lineage(pairs.orderBy(*order).limit(k), "top-pairs")
+            for cached in (pairs, left_deg, right_deg):
+                cached.unpersist()
+            return top.orderBy(*order)
         kth = pairs.orderBy(*order).limit(k).agg(F.min(count_name), F.count(F.lit(1))).first()
         pairs.unpersist()
         bound = int(kth[0]) if kth[1] >= k else 1

@@ -78,15 +78,27 @@ def _key_text(cols: tuple[str, ...]) -> Column:
 
 def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Key values held by more than one row, with how many of those rows are
-    distinct (1 means exact repeats only).  A NULL key is a value of its own."""
+    distinct (1 means exact repeats only).  A NULL key is a value of its own.
+
+    Rows are first counted per key (combined map-side); only rows of keys
+    that repeat are then compared whole, so the full-row shuffle covers the
+    rare duplicates instead of the whole table."""
     reports = []
     for name, cols in TABLE_KEYS.items():
         df = tables[name]
-        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        repeated = (
+            df.groupBy(*cols)
+            .agg(F.count(F.lit(1)).alias("occurrences"))
+            .filter(F.col("occurrences") > 1)
+            .select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(cols)])
+        )
+        same_key = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(cols)])
+        rows = df.join(repeated, same_key, "left_semi")
+        per_row = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
         per_key = per_row.groupBy(_key_text(cols).alias("key_value")).agg(
             F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("distinct_rows")
         )
-        reports.append(per_key.filter(F.col("occurrences") > 1).select(F.lit(name).alias("table_name"), "*"))
+        reports.append(per_key.select(F.lit(name).alias("table_name"), "*"))
     return _union(reports)
 
 
