@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields, replace
-
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,20 +13,43 @@ from screenstats.sources.tsv import load_table
 PERFORMER_CATEGORIES = ("self", "actor", "actress")
 
 
-@dataclass(frozen=True)
 class Catalog:
-    """The seven catalog tables in loaded form."""
-
-    titles: DataFrame
-    ratings: DataFrame
-    people: DataFrame
-    credits: DataFrame
-    crew: DataFrame
-    episodes: DataFrame
-    aliases: DataFrame
+    """The seven catalog tables in loaded form, built on first use.
+
+    Each table is given as a DataFrame or as a function returning one; a
+    job touching two tables never reads (or even resolves) the other five.
+    """
+
+    NAMES = ("titles", "ratings", "people", "credits", "crew", "episodes", "aliases")
+
+    def __init__(self, **tables):
+        unknown = set(tables) - set(self.NAMES)
+        if unknown or len(tables) != len(self.NAMES):
+            raise TypeError(f"a catalog needs exactly the tables {self.NAMES}")
+        self._sources = tables
+        self._built: dict[str, DataFrame] = {}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in Catalog.NAMES:
+            raise AttributeError(name)
+        if name not in self._built:
+            source = self._sources[name]
+            self._built[name] = source() if callable(source) else source
+        return self._built[name]
+
+    def replace(self, **changes) -> "Catalog":
+        """A catalog with some tables replaced (values or functions)."""
+        sources = {n: (lambda n=n: getattr(self, n)) for n in self.NAMES}
+        sources.update(changes)
+        return Catalog(**sources)
 
     def map(self, fn) -> "Catalog":
-        return Catalog(**{f.name: fn(getattr(self, f.name)) for f in fields(self)})
+        """A catalog with ``fn`` applied to every table when it is first used."""
+        return Catalog(**{n: (lambda n=n: fn(getattr(self, n))) for n in self.NAMES})
+
+    def built(self) -> dict[str, DataFrame]:
+        """The tables built so far."""
+        return dict(self._built)
 
 
 _SPECS: dict[str, TableSpec] = {
@@ -53,7 +74,7 @@ def load_catalog(spark: SparkSession, root: str, *, fmt: str = "tsv") -> Catalog
     """Load all seven tables found below ``root``; nothing is read yet."""
     return Catalog(
         **{
-            attr: load_table(spark, spec, table_path(root, spec, fmt), fmt=fmt)
+            attr: (lambda spec=spec: load_table(spark, spec, table_path(root, spec, fmt), fmt=fmt))
             for attr, spec in _SPECS.items()
         }
     )
@@ -78,11 +99,10 @@ def clean_aliases(aliases: DataFrame) -> DataFrame:
 
 def clean_catalog(catalog: Catalog) -> Catalog:
     """The catalog's cleaning policy.  Nothing is deduplicated."""
-    return replace(
-        catalog,
-        titles=clean_titles(catalog.titles),
-        people=clean_people(catalog.people),
-        aliases=clean_aliases(catalog.aliases),
+    return catalog.replace(
+        titles=lambda: clean_titles(catalog.titles),
+        people=lambda: clean_people(catalog.people),
+        aliases=lambda: clean_aliases(catalog.aliases),
     )
 
 
@@ -92,7 +112,9 @@ def persist_catalog(catalog: Catalog) -> Catalog:
 
 
 def release_catalog(catalog: Catalog) -> None:
-    catalog.map(lambda df: df.unpersist())
+    """Unpersist the tables of a persisted catalog that were used."""
+    for df in catalog.built().values():
+        df.unpersist()
 
 
 def is_performer(category: Column | str = "category") -> Column:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from screenstats.functions import transforms as tf
+from screenstats.functions.naming import snake_case
+from screenstats.functions.transforms import LIST_SEPARATOR
 from screenstats.sources.schema import (
     ALIASES,
     CREDITS,
@@ -59,11 +60,22 @@ def read_dump_parquet(spark: SparkSession, spec: TableSpec, path: str) -> DataFr
     )
 
 
+def _loaded_column(name: str, kind: str, dump_type: T.DataType):
+    col = F.col(name).cast(dump_type)
+    if kind == LIST:
+        col = F.split(col, LIST_SEPARATOR, -1)
+    elif kind == FLAG:
+        col = col.cast("boolean")
+    return col.alias(snake_case(name))
+
+
 def normalise(dump: DataFrame, spec: TableSpec) -> DataFrame:
-    """Dump form to loaded form: split lists, decode flags, snake_case names."""
-    df = tf.split_lists(dump, spec.columns_of(LIST))
-    df = tf.decode_flags(df, spec.columns_of(FLAG))
-    return tf.snake_case_columns(df)
+    """Dump form to loaded form in one projection: lists split on every
+    comma, flags decoded (0 false, other integers true), snake_case names.
+    Equivalent to :func:`split_lists`, :func:`decode_flags` and
+    :func:`snake_case_columns` in turn."""
+    types = {f.name: f.dataType for f in spec.dump_schema().fields}
+    return dump.select(*[_loaded_column(c, k, types[c]) for c, k in spec.columns])
 
 
 def load_table(spark: SparkSession, spec: TableSpec, path: str, *, fmt: str = "tsv") -> DataFrame:
@@ -72,7 +84,7 @@ def load_table(spark: SparkSession, spec: TableSpec, path: str, *, fmt: str = "t
     if fmt == "tsv":
         dump = read_dump(spark, spec, path)
     elif fmt == "parquet":
-        dump = read_dump_parquet(spark, spec, path)
+        dump = spark.read.parquet(path)
     else:
         raise ValueError(f"unknown dump format {fmt!r}")
     return normalise(dump, spec)
