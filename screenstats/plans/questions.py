@@ -94,25 +94,33 @@ def cast_age_mix(
     """
     movies = titles.filter((F.col("title_type") == "movie") & F.col("start_year").isNotNull())
     born = people.filter(F.col("birth_year").isNotNull()).select("nconst", "birth_year")
-    aged = (
+    on_movies = (
         credits.filter(is_performer())
         .select("tconst", "nconst")
         .join(movies.select("tconst", "start_year"), "tconst")
-        .join(born, "nconst")
-        .select("tconst", (F.col("start_year") - F.col("birth_year")).alias("age"))
     )
+    # Credits per (person, year) first: a person with a huge share of all
+    # credits reaches the join with the people table as one row per year.
+    per_person_year = on_movies.groupBy("nconst", "start_year").agg(F.count(F.lit(1)).alias("credits"))
+    aged = per_person_year.join(born, "nconst").select(
+        "credits", (F.col("start_year") - F.col("birth_year")).alias("age")
+    )
+    qualifying = on_movies.join(born.select("nconst"), "nconst", "left_semi").select("tconst")
+    # one aggregate over both inputs: bracket sums from the aged rows, the
+    # divisor from the qualifying movie ids
+    both = aged.unionByName(qualifying, allowMissingColumns=True)
     labels = age_groups(bounds)
     edges = [None, *bounds, None]
-    counts = []
-    for i, label in enumerate(labels):
+    sums = []
+    for i in range(len(labels)):
         lo, hi = edges[i], edges[i + 1]
         cond = F.lit(True)
         if lo is not None:
             cond = cond & (F.col("age") >= lo)
         if hi is not None:
             cond = cond & (F.col("age") < hi)
-        counts.append(F.count_if(cond).alias(f"c{i}"))
-    totals = aged.agg(*counts, F.countDistinct("tconst").alias("movies"))
+        sums.append(F.coalesce(F.sum(F.when(cond, F.col("credits"))), F.lit(0)).alias(f"c{i}"))
+    totals = both.agg(*sums, F.countDistinct("tconst").alias("movies"))
     movies_col = F.col("movies")
     rows = F.array(
         *[
