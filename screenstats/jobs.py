@@ -30,9 +30,10 @@ from screenstats.plans.ratings_table import apply_rating_updates
 from screenstats.session import run_dir
 from screenstats.sources import dump_lines as dl
 from screenstats.sources.feed import load_feed
+from screenstats.functions import transforms as tf
 from screenstats.sinks import tsv as sinks
 from screenstats.sources.schema import ALIASES, ALL_TABLES, CREDITS, CREW, EPISODES, PEOPLE, RATINGS, TITLES, TableSpec
-from screenstats.sources.tsv import load_table, read_dump, read_dump_parquet
+from screenstats.sources.tsv import load_table, read_dump, read_dump_parquet, scan_tsv
 
 
 def catalog(spark: SparkSession, root: str, fmt: str = "parquet") -> cat.Catalog:
@@ -484,3 +485,84 @@ def genre_classifier(spark: SparkSession, root: str, fmt: str = "parquet") -> Da
     """Predicted genres for titles without genres, learned from tagged titles."""
     c = catalog(spark, root, fmt)
     return gn.genre_classifier(c.titles, c.credits, c.aliases)
+
+
+# -- the building blocks as jobs over whole tables ----------------------------------------
+
+
+def scan_dump(spark: SparkSession, dump_path: str, spec: TableSpec = TITLES) -> DataFrame:
+    """Typed scan of one tab-separated dump with its declared schema."""
+    return scan_tsv(spark, spec.dump_schema(), dump_path)
+
+
+def sink_tsv(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Write the titles table in dump form as a TSV folder; returns the rows written."""
+    dump = dump_tables(spark, root, fmt)["title_basics"]
+    sinks.write_tsv(dump, run_dir(spark, "tsv-titles"))
+    return dump
+
+
+def split_lists(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Titles in dump form with the genre list split into an array."""
+    return tf.split_lists(dump_tables(spark, root, fmt)["title_basics"], "genres")
+
+
+def join_lists(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Loaded people with both list columns joined back into strings."""
+    return tf.join_lists(catalog(spark, root, fmt).people, ["primary_profession", "known_for_titles"])
+
+
+def decode_flags(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Aliases in dump form with the original-title flag as a boolean."""
+    return tf.decode_flags(dump_tables(spark, root, fmt)["title_akas"], "isOriginalTitle")
+
+
+def encode_flags(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Loaded titles with the adult flag back as 0/1."""
+    return tf.encode_flags(catalog(spark, root, fmt).titles, "is_adult")
+
+
+def snake_case_columns(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Episodes in dump form with snake_case column names."""
+    return tf.snake_case_columns(dump_tables(spark, root, fmt)["title_episode"])
+
+
+def camel_case_columns(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Loaded ratings with camelCase column names."""
+    return tf.camel_case_columns(catalog(spark, root, fmt).ratings)
+
+
+def drop_columns(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Loaded people without the columns the report never uses."""
+    return tf.drop_columns(catalog(spark, root, fmt).people, ["death_year", "primary_profession", "known_for_titles"])
+
+
+def require_values(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Loaded aliases that have a region."""
+    return tf.require_values(catalog(spark, root, fmt).aliases, "region")
+
+
+def fill_defaults(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Loaded titles with a missing adult flag set to false."""
+    return tf.fill_defaults(catalog(spark, root, fmt).titles, ("is_adult", False))
+
+
+def clean_catalog(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Write the three cleaned tables (titles, people, aliases) and return
+    their names and row counts."""
+    c = cat.clean_catalog(catalog(spark, root, fmt))
+    out = run_dir(spark, "clean-catalog")
+    counts = []
+    for name, df in (("title_basics", c.titles), ("name_basics", c.people), ("title_akas", c.aliases)):
+        written = write_table(df, f"{out}/{name}")
+        counts.append((name, written.count()))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def export_report(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Export the first report question as a single TSV file and return the
+    file's rows, read back with the answer's schema."""
+    c = cat.clean_catalog(catalog(spark, root, fmt))
+    answer = q.top_recent_genres(c.titles, c.ratings)
+    path = sinks.export_report(answer, run_dir(spark, "report"), "task.1")
+    return scan_tsv(spark, answer.schema, path)
