@@ -313,6 +313,11 @@ def episode_numbering_gaps(spark: SparkSession, root: str, fmt: str = "parquet")
     return ser.episode_numbering_gaps(catalog(spark, root, fmt).episodes)
 
 
+def series_gap_years(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    c = catalog(spark, root, fmt)
+    return ser.series_gap_years(c.episodes, c.titles)
+
+
 # -- regions and text ------------------------------------------------------------
 
 

@@ -72,3 +72,26 @@ def episode_numbering_gaps(episodes: DataFrame) -> DataFrame:
         missing.alias("missing"),
         (F.col("rows") - F.col("numbered")).alias("repeated"),
     )
+
+
+def series_gap_years(episodes: DataFrame, titles: DataFrame) -> DataFrame:
+    """Per series: first and last start year of its episodes, the years with
+    episodes, and the years between first and last without any (hiatuses).
+
+    Episodes are reduced to distinct (series, year) pairs before counting, so
+    a long-running series reaches the final aggregation as one row per year."""
+    dated = episodes.select("tconst", "parent_tconst").join(
+        titles.filter(F.col("start_year").isNotNull()).select("tconst", "start_year"), "tconst"
+    )
+    years = dated.select("parent_tconst", "start_year").distinct()
+    return years.groupBy("parent_tconst").agg(
+        F.min("start_year").alias("first_year"),
+        F.max("start_year").alias("last_year"),
+        F.count(F.lit(1)).alias("active_years"),
+    ).select(
+        "parent_tconst",
+        "first_year",
+        "last_year",
+        "active_years",
+        (F.col("last_year") - F.col("first_year") + 1 - F.col("active_years")).cast("long").alias("gap_years"),
+    )
