@@ -127,3 +127,18 @@ def test_answers_survive_repartitioning(c):
     assert rows(q.cast_age_mix(spread.people, spread.titles, spread.credits)) == rows(
         q.cast_age_mix(c.people, c.titles, c.credits)
     )
+
+
+def test_every_question_on_an_empty_catalog(c):
+    from screenstats.plans.batch import answers
+
+    empty = c.map(lambda df: df.limit(0))
+    got = {name: df.collect() for name, df in answers(empty, YEAR)}
+    one_row_means = {"task.6", "task.11", "task.12"}
+    for name, rows in got.items():
+        if name == "task.4":
+            assert [r.avg_num_actors for r in rows] == [None] * 6
+        elif name in one_row_means:
+            assert len(rows) == 1 and rows[0][0] is None
+        else:
+            assert rows == [], name
