@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from screenstats.plans.feed import winning_update
 from screenstats.sources.feed import FEED_SCHEMA, to_feed_form
-from screenstats.streaming.batches import read_batches, run_available, write_batch
+from screenstats.streaming.batches import compact, read_batches, run_available, write_batch
 
 LATEST_PARTS = (
     "tconst string, w struct<updated_at: timestamp, received_at: timestamp, update_id: bigint, "
@@ -30,11 +30,19 @@ def feed_stream(spark: SparkSession, arrivals: str, *, files_per_trigger: int =
     return to_feed_form(raw).dropDuplicates(["update_id"])
 
 
-def run_latest_ratings(spark: SparkSession, arrivals: str, out: str, checkpoint: str, **kw) -> None:
-    """Fold newly arrived deliveries into the latest-rating table at ``out``.
+def latest_merges():
+    return [F.max("w").alias("w"), F.sum("deliveries").alias("deliveries")]
+
+
+def run_latest_ratings(
+    spark: SparkSession, arrivals: str, out: str, checkpoint: str, *, fold: bool = True, **kw
+) -> None:
+    """Upsert newly arrived deliveries into the latest-rating table at ``out``.
 
     Per micro-batch, the new deliveries of each title are reduced to their
-    winning update and count; :func:`latest_ratings` merges these per title."""
+    winning update and count; these partial rows are keyed by tconst and
+    merged by ``max`` / ``sum``, and with ``fold`` the batches are compacted
+    into one row per title after the run."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         part = batch.groupBy("tconst").agg(
@@ -43,12 +51,14 @@ def run_latest_ratings(spark: SparkSession, arrivals: str, out: str, checkpoint:
         write_batch(part, out, batch_id)
 
     run_available(feed_stream(spark, arrivals, **kw).writeStream.foreachBatch(upsert), checkpoint)
+    if fold:
+        compact(spark, out, LATEST_PARTS, ["tconst"], latest_merges())
 
 
 def latest_ratings(spark: SparkSession, out: str) -> DataFrame:
     """The table keyed by tconst: latest rating, votes and event time, and deliveries."""
     parts = read_batches(spark, out, LATEST_PARTS)
-    return parts.groupBy("tconst").agg(F.max("w").alias("w"), F.sum("deliveries").alias("deliveries")).select(
+    return parts.groupBy("tconst").agg(*latest_merges()).select(
         "tconst",
         F.col("w.average_rating").alias("average_rating"),
         F.col("w.num_votes").alias("num_votes"),
@@ -57,8 +67,11 @@ def latest_ratings(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-def run_hourly_activity(spark: SparkSession, arrivals: str, out: str, checkpoint: str, **kw) -> None:
-    """Record, per micro-batch, new deliveries per (event hour, title)."""
+def run_hourly_activity(
+    spark: SparkSession, arrivals: str, out: str, checkpoint: str, *, fold: bool = True, **kw
+) -> None:
+    """Record, per micro-batch, new deliveries per (event hour, title); with
+    ``fold`` the batches are compacted after the run."""
 
     def record(batch: DataFrame, batch_id: int) -> None:
         part = batch.groupBy(F.window("updated_at", "1 hour").start.alias("window_start"), "tconst").agg(
@@ -67,6 +80,8 @@ def run_hourly_activity(spark: SparkSession, arrivals: str, out: str, checkpoint
         write_batch(part, out, batch_id)
 
     run_available(feed_stream(spark, arrivals, **kw).writeStream.foreachBatch(record), checkpoint)
+    if fold:
+        compact(spark, out, HOURLY_PARTS, ["window_start", "tconst"], [F.sum("updates").alias("updates")])
 
 
 def hourly_activity(spark: SparkSession, out: str) -> DataFrame:

@@ -48,7 +48,7 @@ def test_latest_ratings_with_restart(spark, folder, tmp_path):
     out, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
     for f in early.iterdir():
         (arrivals / f.name).write_bytes(f.read_bytes())
-    feed_stream.run_latest_ratings(spark, str(arrivals), out, ckpt, files_per_trigger=1)
+    feed_stream.run_latest_ratings(spark, str(arrivals), out, ckpt, files_per_trigger=1, fold=False)
     # the job stops here; more files arrive; it restarts on its checkpoint
     for f in late.iterdir():
         (arrivals / f.name).write_bytes(f.read_bytes())
@@ -57,6 +57,27 @@ def test_latest_ratings_with_restart(spark, folder, tmp_path):
     feed_stream.run_latest_ratings(spark, str(arrivals), out, ckpt, files_per_trigger=1)
     got = {r[0]: tuple(r[1:]) for r in spark_rows(feed_stream.latest_ratings(spark, out))}
     assert got == expected_latest(feed)
+    # after compaction the table is one base folder holding one row per title
+    folders = sorted(p.name for p in (tmp_path / "table").iterdir())
+    assert [n for n in folders if n.startswith("base-")] and not list((tmp_path / "table" / "batches").glob("batch_id=*"))
+
+
+def test_interrupted_compaction_loses_nothing(spark, folder, tmp_path):
+    from screenstats.streaming import batches
+
+    early, late, feed = split_feed(spark, folder, tmp_path)
+    out, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+    feed_stream.run_latest_ratings(spark, str(early), out, ckpt, files_per_trigger=1, fold=False)
+    expected = sorted(spark_rows(feed_stream.latest_ratings(spark, out)))
+    # a fold that wrote its base but stopped before removing the batches
+    merged = batches.read_batches(spark, out, feed_stream.LATEST_PARTS).groupBy("tconst").agg(
+        *feed_stream.latest_merges()
+    )
+    newest = max(int(p.name.split("=")[1]) for p in (tmp_path / "table" / "batches").iterdir())
+    merged.write.parquet(f"{out}/base-{newest}")
+    assert sorted(spark_rows(feed_stream.latest_ratings(spark, out))) == expected
+    batches.compact(spark, out, feed_stream.LATEST_PARTS, ["tconst"], feed_stream.latest_merges())
+    assert sorted(spark_rows(feed_stream.latest_ratings(spark, out))) == expected
 
 
 def test_hourly_activity(spark, folder, tmp_path):
