@@ -10,8 +10,11 @@ write tables put them below the session's shared checkpoint folder (see
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+from screenstats.functions import transforms as tf
 from screenstats.plans import approx as ax
 from screenstats.plans import catalog as cat
 from screenstats.plans import costars as cs
@@ -29,9 +32,8 @@ from screenstats.plans import title_dump as tdump
 from screenstats.plans.ratings_table import apply_rating_updates
 from screenstats.session import run_dir
 from screenstats.sources import dump_lines as dl
-from screenstats.sources.feed import load_feed
-from screenstats.functions import transforms as tf
 from screenstats.sinks import tsv as sinks
+from screenstats.sources.feed import load_feed
 from screenstats.sources.schema import ALIASES, ALL_TABLES, CREDITS, CREW, EPISODES, PEOPLE, RATINGS, TITLES, TableSpec
 from screenstats.sources.tsv import load_table, read_dump, read_dump_parquet, scan_tsv
 
@@ -44,10 +46,32 @@ def cleaned(spark: SparkSession, root: str, fmt: str = "parquet") -> cat.Catalog
     return cat.clean_catalog(catalog(spark, root, fmt))
 
 
-def dump_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+class DumpTables(Mapping):
+    """The seven tables in their dump form, keyed by table name and read on
+    first use."""
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str):
+        self._spark, self._root, self._fmt = spark, root, fmt
+        self._specs = {spec.name: spec for spec in ALL_TABLES}
+        self._read: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._read:
+            spec = self._specs[name]
+            reader = read_dump if self._fmt == "tsv" else read_dump_parquet
+            self._read[name] = reader(self._spark, spec, cat.table_path(self._root, spec, self._fmt))
+        return self._read[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._specs)
+
+    def __len__(self) -> int:
+        return len(self._specs)
+
+
+def dump_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> DumpTables:
     """The seven tables in their dump form, keyed by table name."""
-    reader = read_dump if fmt == "tsv" else read_dump_parquet
-    return {spec.name: reader(spark, spec, cat.table_path(root, spec, fmt)) for spec in ALL_TABLES}
+    return DumpTables(spark, root, fmt)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -14,7 +14,6 @@ import uuid
 from pyspark.sql import DataFrame
 
 from screenstats.functions import transforms as tf
-from screenstats.functions.naming import camel_case
 from screenstats.sources.schema import (
     ALIASES,
     CREDITS,
