@@ -385,6 +385,10 @@ def invalid_values(spark: SparkSession, root: str, fmt: str = "parquet") -> Data
     return qa.invalid_values(dump_tables(spark, root, fmt))
 
 
+def runtime_outliers(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return qa.runtime_outliers(catalog(spark, root, fmt).titles)
+
+
 # -- the rating update feed --------------------------------------------------------
 
 

@@ -177,3 +177,32 @@ def invalid_values(tables: Mapping[str, DataFrame]) -> DataFrame:
             )
         )
     return _union(reports)
+
+
+OUTLIER_FENCE = 3.0
+
+
+def runtime_outliers(titles: DataFrame, *, fence: float = OUTLIER_FENCE, accuracy: int = 10_000) -> DataFrame:
+    """Titles whose runtime lies far outside the usual range of their type.
+
+    Per title type (NULL type a group of its own), the quartiles of known
+    runtimes come from Spark's percentile sketch (bounded memory per type,
+    rank error at most 1/``accuracy`` of the group); a runtime below
+    ``Q1 - fence * IQR`` or above ``Q3 + fence * IQR`` is flagged.  The fences
+    are one row per type and join back to the titles."""
+    known = titles.filter(F.col("runtime_minutes").isNotNull()).select("tconst", "title_type", "runtime_minutes")
+    quartiles = known.groupBy("title_type").agg(
+        F.percentile_approx("runtime_minutes", [0.25, 0.75], accuracy).alias("q")
+    )
+    iqr = F.col("q")[1] - F.col("q")[0]
+    fences = quartiles.select(
+        "title_type",
+        (F.col("q")[0] - fence * iqr).cast("double").alias("low_fence"),
+        (F.col("q")[1] + fence * iqr).cast("double").alias("high_fence"),
+    )
+    return (
+        known.join(fences, known.title_type.eqNullSafe(fences.title_type))
+        .drop(fences.title_type)
+        .filter((F.col("runtime_minutes") < F.col("low_fence")) | (F.col("runtime_minutes") > F.col("high_fence")))
+        .select("tconst", "title_type", "runtime_minutes", "low_fence", "high_fence")
+    )
