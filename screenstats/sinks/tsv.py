@@ -86,25 +86,25 @@ def export_report(df: DataFrame, folder: str, name: str) -> str:
 
     Answers are small by construction (top-k lists and per-group summaries), so
     one task writes the file.  The part file is moved into place with the
-    Hadoop FileSystem of the target path, which works for any Spark-supported
-    storage; only the staging folder this call created is removed.  An earlier
-    report of the same name is replaced.
+    Hadoop FileContext of the target path (a rename that replaces an earlier
+    report of the same name), which works for any Spark-supported storage;
+    only the staging folder this call created is removed.
     """
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
+    fs_pkg = jvm.org.apache.hadoop.fs
     staging = f"{folder.rstrip('/')}/_staging-{name}-{uuid.uuid4().hex[:12]}"
     target = f"{folder.rstrip('/')}/{name}.tsv"
     df.coalesce(1).write.mode("overwrite").options(**WRITE_DIALECT).csv(staging)
-    staging_path = jvm.org.apache.hadoop.fs.Path(staging)
-    target_path = jvm.org.apache.hadoop.fs.Path(target)
+    staging_path = fs_pkg.Path(staging)
     fs = staging_path.getFileSystem(conf)
     parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-    if fs.exists(target_path):
-        fs.delete(target_path, False)
-    if not fs.rename(parts[0], target_path):
-        raise RuntimeError(f"could not move the report to {target}")
+    context = fs_pkg.FileContext.getFileContext(staging_path.toUri(), conf)
+    options = spark.sparkContext._gateway.new_array(fs_pkg.Options.Rename, 1)
+    options[0] = fs_pkg.Options.Rename.OVERWRITE
+    context.rename(parts[0], fs_pkg.Path(target), options)
     fs.delete(staging_path, True)
     return target

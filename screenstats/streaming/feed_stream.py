@@ -44,15 +44,18 @@ def run_latest_ratings(
     merged by ``max`` / ``sum``, and with ``fold`` the batches are compacted
     into one row per title after the run."""
 
+    written: list[int] = []
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         part = batch.groupBy("tconst").agg(
             F.max(winning_update()).alias("w"), F.count(F.lit(1)).alias("deliveries")
         )
         write_batch(part, out, batch_id)
+        written.append(batch_id)
 
     run_available(feed_stream(spark, arrivals, **kw).writeStream.foreachBatch(upsert), checkpoint)
     if fold:
-        compact(spark, out, LATEST_PARTS, ["tconst"], latest_merges())
+        compact(spark, out, LATEST_PARTS, ["tconst"], latest_merges(), written)
 
 
 def latest_ratings(spark: SparkSession, out: str) -> DataFrame:
@@ -73,15 +76,20 @@ def run_hourly_activity(
     """Record, per micro-batch, new deliveries per (event hour, title); with
     ``fold`` the batches are compacted after the run."""
 
+    written: list[int] = []
+
     def record(batch: DataFrame, batch_id: int) -> None:
         part = batch.groupBy(F.window("updated_at", "1 hour").start.alias("window_start"), "tconst").agg(
             F.count(F.lit(1)).alias("updates")
         )
         write_batch(part, out, batch_id)
+        written.append(batch_id)
 
     run_available(feed_stream(spark, arrivals, **kw).writeStream.foreachBatch(record), checkpoint)
     if fold:
-        compact(spark, out, HOURLY_PARTS, ["window_start", "tconst"], [F.sum("updates").alias("updates")])
+        compact(
+            spark, out, HOURLY_PARTS, ["window_start", "tconst"], [F.sum("updates").alias("updates")], written
+        )
 
 
 def hourly_activity(spark: SparkSession, out: str) -> DataFrame:

@@ -1,9 +1,9 @@
-"""The in-place ratings merge is idempotent and survives a half-done swap."""
+"""The versioned ratings merge is idempotent and survives a stop midway."""
 
 import shutil
 
 from screenstats import jobs
-from screenstats.plans.ratings_table import apply_rating_updates
+from screenstats.plans.ratings_table import apply_rating_updates, current_ratings
 from tests.compare import spark_rows
 
 
@@ -13,14 +13,16 @@ def test_merge_twice_changes_nothing(spark, data_dir, tmp_path):
     first = sorted(spark_rows(jobs.merge_rating_updates(spark, root, table_path=table)))
     second = sorted(spark_rows(jobs.merge_rating_updates(spark, root, table_path=table)))
     assert first == second
+    assert sorted(spark_rows(current_ratings(spark, table))) == second
 
 
-def test_recovers_after_stop_between_renames(spark, data_dir, tmp_path):
+def test_a_stopped_merge_leaves_the_current_version(spark, data_dir, tmp_path):
     root = f"{data_dir}/odd"
-    table = str(tmp_path / "ratings")
-    expected = sorted(spark_rows(jobs.merge_rating_updates(spark, root, table_path=table)))
-    # a stop after the old table moved aside but before the new one moved in
-    shutil.copytree(table, table + ".next")
-    shutil.move(table, table + ".previous")
-    again = apply_rating_updates(spark, table, jobs.feed(spark, root))
+    table = tmp_path / "ratings"
+    expected = sorted(spark_rows(jobs.merge_rating_updates(spark, root, table_path=str(table))))
+    # a merge that stopped while writing its version: files but no _SUCCESS
+    shutil.copytree(table / "version=0", table / "version=1")
+    (table / "version=1" / "_SUCCESS").unlink()
+    assert sorted(spark_rows(current_ratings(spark, str(table)))) == expected
+    again = apply_rating_updates(spark, str(table), jobs.feed(spark, root))
     assert sorted(spark_rows(again)) == expected

@@ -57,9 +57,11 @@ def test_latest_ratings_with_restart(spark, folder, tmp_path):
     feed_stream.run_latest_ratings(spark, str(arrivals), out, ckpt, files_per_trigger=1)
     got = {r[0]: tuple(r[1:]) for r in spark_rows(feed_stream.latest_ratings(spark, out))}
     assert got == expected_latest(feed)
-    # after compaction the table is one base folder holding one row per title
+    # after the fold readers see one base holding one row per title; the
+    # batches of the last run were removed, earlier runs' batches are skipped
     folders = sorted(p.name for p in (tmp_path / "table").iterdir())
-    assert [n for n in folders if n.startswith("base-")] and not list((tmp_path / "table" / "batches").glob("batch_id=*"))
+    assert [n for n in folders if n.startswith("base-")]
+    assert len(list((tmp_path / "table" / "batches").glob("batch_id=*"))) == 3
 
 
 def test_interrupted_compaction_loses_nothing(spark, folder, tmp_path):
