@@ -16,7 +16,7 @@ from screenstats.plans.feed import merge_rating_updates
 _VERSION = "version="
 
 
-def _versions(spark: SparkSession, table_path: str) -> list[int]:
+def _versions(spark: SparkSession, table_path: str, *, complete_only: bool = True) -> list[int]:
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(table_path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -26,7 +26,8 @@ def _versions(spark: SparkSession, table_path: str) -> list[int]:
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if name.startswith(_VERSION) and name[len(_VERSION):].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            if done or not complete_only:
                 found.append(int(name[len(_VERSION):]))
     return sorted(found)
 
@@ -53,6 +54,8 @@ def apply_rating_updates(
         current = initial
     else:
         raise FileNotFoundError(f"no ratings table at {table_path} and no initial ratings given")
-    target = f"{table_path}/{_VERSION}{(versions[-1] + 1) if versions else 0}"
-    merge_rating_updates(current, feed).write.mode("overwrite").parquet(target)
+    # a fresh number past every version folder, finished or not
+    taken = _versions(spark, table_path, complete_only=False)
+    target = f"{table_path}/{_VERSION}{(taken[-1] + 1) if taken else 0}"
+    merge_rating_updates(current, feed).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

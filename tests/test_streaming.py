@@ -76,7 +76,7 @@ def test_interrupted_compaction_loses_nothing(spark, folder, tmp_path):
         *feed_stream.latest_merges()
     )
     newest = max(int(p.name.split("=")[1]) for p in (tmp_path / "table" / "batches").iterdir())
-    merged.write.parquet(f"{out}/base-{newest}")
+    merged.write.parquet(f"{out}/base-{newest}-stopped")
     assert sorted(spark_rows(feed_stream.latest_ratings(spark, out))) == expected
     batches.compact(spark, out, feed_stream.LATEST_PARTS, ["tconst"], feed_stream.latest_merges())
     assert sorted(spark_rows(feed_stream.latest_ratings(spark, out))) == expected
