@@ -1,4 +1,4 @@
 -- One row per delivery of the rating update feed.
 SELECT DISTINCT updateId AS update_id, tconst, averageRating AS average_rating, numVotes AS num_votes,
-       updatedAt AS updated_at, receivedAt AS received_at
+       timezone('UTC', updatedAt) AS updated_at, timezone('UTC', receivedAt) AS received_at
 FROM rating_updates

@@ -9,5 +9,5 @@ WITH w AS (
 SELECT coalesce(w.tconst, r.tconst) AS tconst,
        CASE WHEN w.tconst IS NOT NULL THEN w.averageRating ELSE r.averageRating END AS average_rating,
        CASE WHEN w.tconst IS NOT NULL THEN w.numVotes ELSE r.numVotes END AS num_votes,
-       w.updatedAt AS updated_at
+       timezone('UTC', w.updatedAt) AS updated_at
 FROM title_ratings r FULL JOIN w ON w.tconst = r.tconst
