@@ -1,6 +1,8 @@
 """The dump dialect on disk: reading edge cases, writing, and round trips."""
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,3 +100,22 @@ def test_export_of_an_empty_answer_has_a_header(spark, tmp_path):
     empty = spark.createDataFrame([], "genre string, num_titles bigint")
     path = export_report(empty, str(tmp_path), "task.0")
     assert open(path, encoding="utf-8").read().splitlines()[0] == "genre\tnum_titles"
+
+
+texts = st.text(alphabet=st.sampled_from(list("ab ,\t\"é")), max_size=8)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), texts), min_size=1, max_size=20))
+def test_split_then_join_gives_the_text_back(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    back = [r.s for r in tf.join_lists(tf.split_lists(df, "s"), "s").collect()]
+    assert back == values
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.integers(-5, 5)), min_size=1, max_size=20))
+def test_flags_decode_then_encode(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "f int")
+    back = [r.f for r in tf.encode_flags(tf.decode_flags(df, "f"), "f").collect()]
+    assert back == [None if v is None else int(v != 0) for v in values]
