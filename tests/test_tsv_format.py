@@ -21,6 +21,7 @@ def write_lines(path, lines):
 
 
 def test_reading_edge_cases(spark, tmp_path):
+    # malformed lines made up for the test: bad numbers, short and long rows
     path = write_lines(
         tmp_path / "x.tsv",
         ["a\t\\N\t1", "b\t\t2", 'd\t"q"\t4', "e\tok\tbad", "f\tshort", "g\tlong\t5\textra", "\\N\tnullkey\t6"],
@@ -38,6 +39,7 @@ def test_reading_edge_cases(spark, tmp_path):
 
 
 def test_unclosed_quote_swallows_the_next_field(spark, tmp_path):
+    # an unbalanced quote made up for the test
     path = write_lines(tmp_path / "q.tsv", ['c\t"open\t3'])
     assert [tuple(r) for r in scan_tsv(spark, SCHEMA, path).collect()] == [("c", "open\t3", None)]
     assert [tuple(r) for r in scan_tsv(spark, SCHEMA, path, unquoted=True).collect()] == [("c", '"open', 3)]
