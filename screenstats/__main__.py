@@ -2,6 +2,7 @@
 
     python -m screenstats report --dumps DIR --out DIR [--format tsv|parquet] [--as-of-year YEAR]
     python -m screenstats job NAME --catalog DIR [--format parquet|tsv] [--out DIR]
+    python -m screenstats convert --dumps DIR --out DIR
 
 ``job`` prints the answer (or writes it as Parquet to ``--out``).  The Spark
 session comes from the environment (``spark-submit`` or a local default),
@@ -17,6 +18,7 @@ from pyspark.sql import SparkSession
 
 from screenstats import jobs
 from screenstats.plans.batch import report_batch
+from screenstats.plans.catalog import convert_dumps
 
 
 def _job_names() -> list[str]:
@@ -36,6 +38,9 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("--out", required=True)
     rep.add_argument("--format", default="tsv", choices=["tsv", "parquet"])
     rep.add_argument("--as-of-year", type=int, default=None)
+    conv = sub.add_parser("convert", help="write Parquet copies of the seven dumps")
+    conv.add_argument("--dumps", required=True)
+    conv.add_argument("--out", required=True)
     job = sub.add_parser("job", help="run one job")
     job.add_argument("name", choices=_job_names())
     job.add_argument("--catalog", required=True)
@@ -45,6 +50,10 @@ def main(argv: list[str] | None = None) -> None:
 
     # batch runs need no web UI
     spark = SparkSession.builder.appName("screenstats").config("spark.ui.enabled", "false").getOrCreate()
+    if args.command == "convert":
+        for name, path in convert_dumps(spark, args.dumps, args.out).items():
+            print(name, path)
+        return
     if args.command == "report":
         report_batch(spark, args.dumps, args.out, fmt=args.format, as_of_year=args.as_of_year).show(truncate=False)
         return

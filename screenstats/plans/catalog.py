@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from screenstats.functions import transforms as tf
 from screenstats.sources.schema import ALIASES, CREDITS, CREW, EPISODES, PEOPLE, RATINGS, TITLES, TableSpec
-from screenstats.sources.tsv import load_table
+from screenstats.sources.tsv import load_table, read_dump
 
 PERFORMER_CATEGORIES = ("self", "actor", "actress")
 
@@ -63,23 +63,46 @@ _SPECS: dict[str, TableSpec] = {
 }
 
 
-def table_path(root: str, spec: TableSpec, fmt: str) -> str:
-    """Where a table lives below ``root``: ``title.basics.tsv`` for dumps,
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def table_path(root: str, spec: TableSpec, fmt: str, spark: SparkSession | None = None) -> str:
+    """Where a table lives below ``root``: ``title.basics.tsv`` for dumps (or
+    ``title.basics.tsv.gz`` as delivered, when only that exists),
     ``title_basics.parquet`` for Parquet copies."""
     name = spec.dump_file if fmt == "tsv" else f"{spec.name}.parquet"
-    return f"{root.rstrip('/')}/{name}"
+    path = f"{root.rstrip('/')}/{name}"
+    if fmt == "tsv" and spark is not None and not _exists(spark, path) and _exists(spark, path + ".gz"):
+        return path + ".gz"
+    return path
 
 
 def load_catalog(spark: SparkSession, root: str, *, fmt: str = "tsv") -> Catalog:
     """Load all seven tables found below ``root``; nothing is read yet."""
     return Catalog(
         **{
-            attr: (lambda spec=spec: load_table(spark, spec, table_path(root, spec, fmt), fmt=fmt))
+            attr: (lambda spec=spec: load_table(spark, spec, table_path(root, spec, fmt, spark), fmt=fmt))
             for attr, spec in _SPECS.items()
         }
     )
 
 
+def convert_dumps(spark: SparkSession, dump_root: str, out_root: str) -> dict[str, str]:
+    """Write Parquet copies of the seven dumps below ``dump_root`` (dump form:
+    the dumps' columns and types) into ``out_root``, where every job can read
+    them with ``fmt="parquet"``: filters and column pruning then reach the
+    files, and the text is parsed once.  Returns the written paths."""
+    written = {}
+    for spec in _SPECS.values():
+        target = table_path(out_root, spec, "parquet")
+        read_dump(spark, spec, table_path(dump_root, spec, "tsv", spark)).write.mode("errorifexists").parquet(target)
+        written[spec.name] = target
+    return written
+
+
 def clean_titles(titles: DataFrame) -> DataFrame:
     """A missing adult flag becomes false; nothing else changes."""
     return tf.fill_defaults(titles, ("is_adult", False))

@@ -142,3 +142,20 @@ def test_every_question_on_an_empty_catalog(c):
             assert len(rows) == 1 and rows[0][0] is None
         else:
             assert rows == [], name
+
+
+def test_parquet_copies_give_the_same_answers(spark, tmp_path, c):
+    import gzip
+
+    from screenstats.plans.batch import answers
+
+    dumps = write_hand_catalog(tmp_path / "dumps")
+    # the people dump as delivered, compressed
+    people = dumps / "name.basics.tsv"
+    with gzip.open(str(people) + ".gz", "wb") as f:
+        f.write(people.read_bytes())
+    people.unlink()
+    cat.convert_dumps(spark, str(dumps), str(tmp_path / "parquet"))
+    copy = cat.clean_catalog(cat.load_catalog(spark, str(tmp_path / "parquet"), fmt="parquet"))
+    for (name, expected), (_, got) in zip(answers(c, YEAR), answers(copy, YEAR)):
+        assert rows(got) == rows(expected), name
