@@ -29,6 +29,7 @@ from screenstats.plans import regions as rg
 from screenstats.plans import search as srch
 from screenstats.plans import series as ser
 from screenstats.plans import title_dump as tdump
+from screenstats.plans.batch import report_batch
 from screenstats.plans.ratings_table import apply_rating_updates
 from screenstats.session import run_dir
 from screenstats.sources import dump_lines as dl
@@ -599,3 +600,9 @@ def export_report(spark: SparkSession, root: str, fmt: str = "parquet") -> DataF
     answer = q.top_recent_genres(c.titles, c.ratings)
     path = sinks.export_report(answer, run_dir(spark, "report"), "task.1")
     return scan_tsv(spark, answer.schema, path)
+
+
+def report_batch_parquet(spark: SparkSession, root: str) -> DataFrame:
+    """The whole twenty-question report over Parquet copies of the dumps:
+    reports are written below the shared folder; returns the manifest."""
+    return report_batch(spark, root, run_dir(spark, "reports"), fmt="parquet")
