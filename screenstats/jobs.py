@@ -156,95 +156,119 @@ def clean_aliases(spark: SparkSession, root: str, fmt: str = "parquet") -> DataF
 
 
 def top_recent_genres(spark: SparkSession, root: str, fmt: str = "parquet", as_of_year: int | None = None) -> DataFrame:
+    """The ``k`` genres with the highest mean rating over recent rated titles."""
     c = cleaned(spark, root, fmt)
     return q.top_recent_genres(c.titles, c.ratings, as_of_year=as_of_year)
 
 
 def recent_votes_by_type(spark: SparkSession, root: str, fmt: str = "parquet", as_of_year: int | None = None) -> DataFrame:
+    """Mean vote count per title type over recent rated titles (NULL type is a group)."""
     c = cleaned(spark, root, fmt)
     return q.recent_votes_by_type(c.titles, c.ratings, as_of_year=as_of_year)
 
 
 def rating_by_adult_flag(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Mean rating of rated titles per adult flag."""
     c = cleaned(spark, root, fmt)
     return q.rating_by_adult_flag(c.titles, c.ratings)
 
 
 def cast_age_mix(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Average number of performer credits per movie in each age bracket."""
     c = cleaned(spark, root, fmt)
     return q.cast_age_mix(c.people, c.titles, c.credits)
 
 
 def top_movie_per_year(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """The most-voted rated movie of each start year, keeping all ties."""
     c = cleaned(spark, root, fmt)
     return q.top_movie_per_year(c.titles, c.ratings)
 
 
 def mean_seasons(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Mean over parents of their highest season number."""
     return q.mean_seasons(cleaned(spark, root, fmt).episodes)
 
 
 def votes_by_credit_count(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Mean votes of rated titles per number of credit rows of the title."""
     c = cleaned(spark, root, fmt)
     return q.votes_by_credit_count(c.credits, c.ratings)
 
 
 def top_regions(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """The ``k`` regions with the most alias rows (rows, not distinct titles)."""
     return q.top_regions(cleaned(spark, root, fmt).aliases)
 
 
 def top_rated_performers(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """The ``k`` performers with the highest mean rating over popular movies and series (more than
+    ``min_votes_above`` votes), among people with at least ``min_titles`` such titles.  A title
+    with a NULL rating still counts."""
     c = cleaned(spark, root, fmt)
     return q.top_rated_performers(c.people, c.titles, c.credits, c.ratings)
 
 
 def rating_by_runtime(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Mean rating of rated movies per runtime bucket ``floor(minutes/width)*width``."""
     c = cleaned(spark, root, fmt)
     return q.rating_by_runtime(c.titles, c.ratings)
 
 
 def mean_episodes_per_season(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Mean number of episode rows per (series, season) with numbered episodes."""
     return q.mean_episodes_per_season(cleaned(spark, root, fmt).episodes)
 
 
 def mean_titles_per_performer_year(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Mean number of distinct titles per active (performer, year)."""
     c = cleaned(spark, root, fmt)
     return q.mean_titles_per_performer_year(c.titles, c.credits)
 
 
 def movie_votes_by_year(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Mean vote count of rated movies per known start year, newest first."""
     c = cleaned(spark, root, fmt)
     return q.movie_votes_by_year(c.titles, c.ratings)
 
 
 def movies_per_year(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Movies, rated or not, per known start year, newest first; gaps not filled."""
     return q.movies_per_year(cleaned(spark, root, fmt).titles)
 
 
 def top_genre_pairs(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """The ``k`` most frequent pairs of genres on the same title."""
     return q.top_genre_pairs(cleaned(spark, root, fmt).titles)
 
 
 def recent_hit_directors(spark: SparkSession, root: str, fmt: str = "parquet", as_of_year: int | None = None) -> DataFrame:
+    """Names of the directors (from the crew table) of the ``k`` most-voted recent rated movies.
+    The cut comes first: a movie without directors still uses a slot.  Namesakes repeat."""
     c = cleaned(spark, root, fmt)
     return q.recent_hit_directors(c.people, c.titles, c.crew, c.ratings, as_of_year=as_of_year)
 
 
 def longest_running_series(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """The ``k`` ended TV series with the longest span ``end_year - start_year``."""
     return q.longest_running_series(cleaned(spark, root, fmt).titles)
 
 
 def top_directors_least_voted(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """For the ``k`` directors (director credits) with the highest mean votes, one least-voted
+    rated title each (NULL votes first, ties by id)."""
     c = cleaned(spark, root, fmt)
     return q.top_directors_least_voted(c.people, c.titles, c.credits, c.ratings)
 
 
 def votes_by_alias_count(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Mean votes of rated titles per number of alias rows (not regions)."""
     c = cleaned(spark, root, fmt)
     return q.votes_by_alias_count(c.aliases, c.ratings)
 
 
 def top_adult_genres(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """The ``k`` genres with the most adult titles; votes play no part."""
     return q.top_adult_genres(cleaned(spark, root, fmt).titles)
 
 
@@ -252,34 +276,42 @@ def top_adult_genres(spark: SparkSession, root: str, fmt: str = "parquet") -> Da
 
 
 def weighted_top_movies(spark: SparkSession, root: str, fmt: str = "parquet", m: int = 25000) -> DataFrame:
+    """Movies ranked by the vote-weighted rating ``v/(v+m)*R + m/(v+m)*C``."""
     c = catalog(spark, root, fmt)
     return rk.weighted_top_movies(c.titles, c.ratings, m=m)
 
 
 def top_titles_per_genre(spark: SparkSession, root: str, fmt: str = "parquet", min_votes: int = 1000) -> DataFrame:
+    """The ``k`` best-rated movies with at least ``min_votes`` votes per genre."""
     c = catalog(spark, root, fmt)
     return rk.top_titles_per_genre(c.titles, c.ratings, min_votes=min_votes)
 
 
 def genre_share_by_decade(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Per decade and genre: titles carrying the genre and their share of the decade."""
     return rk.genre_share_by_decade(catalog(spark, root, fmt).titles)
 
 
 def title_count_rollup(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Title and rated-title counts per (type, decade), per type and overall."""
     c = catalog(spark, root, fmt)
     return rk.title_count_rollup(c.titles, c.ratings)
 
 
 def movies_per_year_growth(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Movies per start year with gaps filled, the change from the previous calendar year and the
+    running total."""
     return rk.movies_per_year_growth(catalog(spark, root, fmt).titles)
 
 
 def rating_coverage_by_type(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Per title type: titles, rated titles and unrated titles."""
     c = catalog(spark, root, fmt)
     return rk.rating_coverage_by_type(c.titles, c.ratings)
 
 
 def rating_vote_correlation_by_type(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Per title type, Pearson correlation of rating with ln(votes)."""
     c = catalog(spark, root, fmt)
     return rk.rating_vote_correlation_by_type(c.titles, c.ratings)
 
@@ -288,36 +320,44 @@ def rating_vote_correlation_by_type(spark: SparkSession, root: str, fmt: str = "
 
 
 def person_career_span(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """First and last credited year, distinct titles and span per credited person."""
     c = catalog(spark, root, fmt)
     return ppl.person_career_span(c.credits, c.titles, c.people)
 
 
 def director_filmography(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Per crew-table director: movies, rated movies, mean rating, total votes."""
     c = catalog(spark, root, fmt)
     return ppl.director_filmography(c.crew, c.titles, c.ratings)
 
 
 def profession_counts(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Per listed profession: people claiming it and how many of them have a credit."""
     c = catalog(spark, root, fmt)
     return ppl.profession_counts(c.people, c.credits)
 
 
 def known_for_ratings(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Per person with known-for titles: how many exist, how many are rated, and their mean rating."""
     c = catalog(spark, root, fmt)
     return ppl.known_for_ratings(c.people, c.titles, c.ratings)
 
 
 def crew_credit_agreement(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Per title, directors named in the crew table against director credits."""
     c = catalog(spark, root, fmt)
     return ppl.crew_credit_agreement(c.crew, c.credits)
 
 
 def credits_by_category_year(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Credit rows and distinct people per credit category and title start year."""
     c = catalog(spark, root, fmt)
     return ppl.credits_by_category_year(c.credits, c.titles)
 
 
 def people_namesakes(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Groups of two or more distinct people sharing a normalised name and birth year: candidates
+    for duplicate entries."""
     return ppl.people_namesakes(catalog(spark, root, fmt).people)
 
 
@@ -325,20 +365,27 @@ def people_namesakes(spark: SparkSession, root: str, fmt: str = "parquet") -> Da
 
 
 def series_summary(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Per series: episode rows, distinct seasons, rated episodes and their mean rating."""
     c = catalog(spark, root, fmt)
     return ser.series_summary(c.titles, c.episodes, c.ratings)
 
 
 def season_rating_trend(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Mean episode rating per (series, season) and its change from the series' next lower season.
+    The window runs over one row per season."""
     c = catalog(spark, root, fmt)
     return ser.season_rating_trend(c.episodes, c.ratings)
 
 
 def episode_numbering_gaps(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Per (series, season): highest episode number, distinct numbers, numbers missing from 1 to
+    the highest, and repeated rows."""
     return ser.episode_numbering_gaps(catalog(spark, root, fmt).episodes)
 
 
 def series_gap_years(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Per series: first and last start year of its episodes, the years with episodes, and the
+    years between first and last without any (hiatuses)."""
     c = catalog(spark, root, fmt)
     return ser.series_gap_years(c.episodes, c.titles)
 
@@ -347,15 +394,20 @@ def series_gap_years(spark: SparkSession, root: str, fmt: str = "parquet") -> Da
 
 
 def region_language_counts(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Alias rows and distinct titles per (region, language)."""
     return rg.region_language_counts(catalog(spark, root, fmt).aliases)
 
 
 def alias_title_matches(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Per region: alias rows, rows whose normalised title equals the title's normalised primary
+    title, and rows exactly equal to it."""
     c = catalog(spark, root, fmt)
     return rg.alias_title_matches(c.aliases, c.titles)
 
 
 def title_word_frequency(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """The ``k`` most frequent words of normalised primary titles, with the number of distinct
+    titles holding each."""
     return srch.title_word_frequency(catalog(spark, root, fmt).titles)
 
 
@@ -363,6 +415,8 @@ DEFAULT_SEARCH_PHRASE = "kafé"
 
 
 def title_search(spark: SparkSession, root: str, fmt: str = "parquet", phrase: str = DEFAULT_SEARCH_PHRASE) -> DataFrame:
+    """Titles whose normalised primary title or any normalised alias title contains the normalised
+    ``phrase``."""
     c = catalog(spark, root, fmt)
     return srch.title_search(c.titles, c.aliases, phrase)
 
@@ -371,22 +425,29 @@ def title_search(spark: SparkSession, root: str, fmt: str = "parquet", phrase: s
 
 
 def column_null_profile(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Per (table, column): rows, NULLs and distinct non-NULL values."""
     return qa.column_null_profile(dump_tables(spark, root, fmt))
 
 
 def duplicate_keys(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Key values held by more than one row, with how many of those rows are distinct (1 means
+    exact repeats only).  A NULL key is a value of its own."""
     return qa.duplicate_keys(dump_tables(spark, root, fmt))
 
 
 def orphan_references(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Referenced title and person ids with no row in the table they refer to."""
     return qa.orphan_references(dump_tables(spark, root, fmt))
 
 
 def invalid_values(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """One row per raw row and broken domain rule, with the flagged value as text.  NULLs never
+    break a rule; each table is checked in one pass."""
     return qa.invalid_values(dump_tables(spark, root, fmt))
 
 
 def runtime_outliers(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Titles whose runtime lies far outside the usual range of their type."""
     return qa.runtime_outliers(catalog(spark, root, fmt).titles)
 
 
@@ -394,7 +455,8 @@ def runtime_outliers(spark: SparkSession, root: str, fmt: str = "parquet") -> Da
 
 
 def feed(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
-    """The rating update feed below ``root`` (``rating_updates.parquet`` or ``rating.updates.tsv``)."""
+    """The rating update feed below ``root`` (``rating_updates.parquet`` or
+    ``rating.updates.tsv``)."""
     name = "rating_updates.parquet" if fmt == "parquet" else "rating.updates.tsv"
     return load_feed(spark, f"{root.rstrip('/')}/{name}", fmt=fmt)
 
@@ -405,14 +467,19 @@ def dedupe_update_feed(spark: SparkSession, root: str, fmt: str = "parquet") ->
 
 
 def feed_lateness_by_day(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Per UTC day of arrival: deliveries, late deliveries and the largest delay."""
     return fd.feed_lateness_by_day(feed(spark, root, fmt))
 
 
 def daily_vote_gain(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Per title and UTC day with updates: the day's closing vote count and its gain over the
+    title's previous day with updates."""
     return fd.daily_vote_gain(feed(spark, root, fmt))
 
 
 def trending_titles(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """The ``k`` titles gaining the most votes over the last ``days`` UTC days of the feed (the day
+    of its latest update and the days before it)."""
     return fd.trending_titles(feed(spark, root, fmt), catalog(spark, root, fmt).titles)
 
 
@@ -460,6 +527,8 @@ def upsert_title_dump(spark: SparkSession, root: str, fmt: str = "parquet") -> D
 
 
 def title_dump_changes(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Which titles a dump inserts or changes, and which columns change (NULL against a value
+    differs; NULL against NULL does not)."""
     return tdump.title_dump_changes(catalog(spark, root, fmt).titles, dump_lines(spark, root))
 
 
@@ -467,22 +536,28 @@ def title_dump_changes(spark: SparkSession, root: str, fmt: str = "parquet") ->
 
 
 def frequent_costar_pairs(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """The ``k`` performer pairs sharing the most titles (nconst_1 < nconst_2)."""
     return cs.frequent_costar_pairs(catalog(spark, root, fmt).credits)
 
 
 def frequent_director_actor_pairs(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """The ``k`` (director, performer) pairs of different people who worked together on the most
+    titles."""
     return cs.frequent_director_actor_pairs(catalog(spark, root, fmt).credits)
 
 
 def costar_degrees(spark: SparkSession, root: str, fmt: str = "parquet", source: str = "nm0000007") -> DataFrame:
+    """Co-star distance from ``source`` to every performer reachable from it."""
     return cs.costar_degrees(catalog(spark, root, fmt).credits, source)
 
 
 def costar_components(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Connected groups of performers, named by their smallest nconst."""
     return cs.costar_components(catalog(spark, root, fmt).credits)
 
 
 def person_pagerank(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """PageRank of performers on the co-star graph weighted by shared titles."""
     return cs.person_pagerank(catalog(spark, root, fmt).credits)
 
 
@@ -490,16 +565,19 @@ def person_pagerank(spark: SparkSession, root: str, fmt: str = "parquet") -> Dat
 
 
 def approx_distinct_performers_per_genre(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Estimated distinct performers credited on titles of each genre."""
     c = catalog(spark, root, fmt)
     return ax.approx_distinct_performers_per_genre(c.titles, c.credits)
 
 
 def approx_rating_quantiles_by_type(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile of ratings per title type."""
     c = catalog(spark, root, fmt)
     return ax.approx_rating_quantiles_by_type(c.titles, c.ratings)
 
 
 def approx_top_credited_people(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """The ``k`` people with the most credit rows, with their counts."""
     return ax.approx_top_credited_people(catalog(spark, root, fmt).credits)
 
 
@@ -507,11 +585,13 @@ def approx_top_credited_people(spark: SparkSession, root: str, fmt: str = "parqu
 
 
 def rating_regression(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Predicted ratings (within 1-10) for every title without a ratings row."""
     c = catalog(spark, root, fmt)
     return ml.rating_regression(c.titles, c.ratings)
 
 
 def adult_flag_imputation(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Predicted adult flag for every title whose raw flag is missing."""
     return ml.adult_flag_imputation(dump_tables(spark, root, fmt)["title_basics"])
 
 
