@@ -80,7 +80,10 @@ def test_renames_and_null_handling(spark):
         tf.require_values(df, ["missing"]).count()
 
 
-@pytest.mark.parametrize("spec_name", ["title_basics", "name_basics", "title_akas", "title_principals"])
+@pytest.mark.parametrize(
+    "spec_name",
+    ["title_basics", "title_ratings", "name_basics", "title_principals", "title_crew", "title_episode", "title_akas"],
+)
 def test_save_and_read_back(spark, data_dir, tmp_path, spec_name):
     from screenstats.sinks.tsv import encode, save_table
     from screenstats.sources.schema import BY_NAME
