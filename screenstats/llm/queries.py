@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from screenstats.llm.bpe import decode_ids, encode_texts
 from screenstats.llm.exact_duplicates import exact_duplicates
 from screenstats.llm.near_duplicates import near_duplicates
+from screenstats.llm.packing import pack_documents
 from screenstats.llm.repeated_passages import cut_repeated_passages
 
 
@@ -14,6 +18,10 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     return near_duplicates(_table(spark, folder, "documents"), shingle=3, percent=85)
@@ -29,3 +37,20 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     cut = cut_repeated_passages(_table(spark, folder, "documents"))
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"), "removed")
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded to byte-level BPE tokens and decoded again, as digests."""
+    tokenizer = _tokenizer("byte_bpe_50k.json")
+    texts = decode_ids(encode_texts(_table(spark, folder, "documents"), tokenizer), tokenizer)
+    return texts.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents packed into training sequences of 4096 tokens."""
+    return pack_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), end_id=2)
