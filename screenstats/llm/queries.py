@@ -12,6 +12,8 @@ from screenstats.llm.exact_duplicates import exact_duplicates
 from screenstats.llm.near_duplicates import near_duplicates
 from screenstats.llm.packing import pack_documents
 from screenstats.llm.repeated_passages import cut_repeated_passages
+from screenstats.llm.top_products import top_products
+from screenstats.llm.warc import archive_round_trip
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +56,25 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents packed into training sequences of 4096 tokens."""
     return pack_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), end_id=2)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to WARC archives and read back, with its payload's size and digest."""
+    read = archive_round_trip(_table(spark, folder, "pages")).where("last")
+    revisit = F.col("record_type") == "revisit"
+    return read.select(
+        "page_id",
+        F.when(revisit, F.col("stated_bytes")).otherwise(F.col("bytes_so_far")).alias("payload_bytes"),
+        F.when(revisit, F.col("stated_digest")).otherwise(F.col("digest_so_far")).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty highest inner products of every twentieth embedding with all others, in units of 1/64."""
+    component = F.col("embedding").cast("array<double>")
+    finite = F.forall(component, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    cells = F.transform(component, lambda x: F.floor(64 * x))
+    vectors = _table(spark, folder, "embeddings").where(finite).select("vec_id", cells.alias("cells"))
+    return top_products(vectors, F.col("vec_id") % 20 == 0)
