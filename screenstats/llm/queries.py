@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from screenstats.llm.bpe import decode_ids, encode_texts
 from screenstats.llm.exact_duplicates import exact_duplicates
+from screenstats.llm.language_id import identify_languages, train_language_models
 from screenstats.llm.near_duplicates import near_duplicates
 from screenstats.llm.packing import pack_documents
 from screenstats.llm.repeated_passages import cut_repeated_passages
@@ -78,3 +79,12 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     cells = F.transform(component, lambda x: F.floor(64 * x))
     vectors = _table(spark, folder, "embeddings").where(finite).select("vec_id", cells.alias("cells"))
     return top_products(vectors, F.col("vec_id") % 20 == 0)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document; every fifth one by checksum is held out of training."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    models = train_language_models(documents.where(~held_out))
+    found = identify_languages(documents, models)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
