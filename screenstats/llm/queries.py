@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from screenstats.llm.bpe import decode_ids, encode_texts
 from screenstats.llm.exact_duplicates import exact_duplicates
 from screenstats.llm.language_id import identify_languages, train_language_models
+from screenstats.llm.licenses import scan_licenses
 from screenstats.llm.near_duplicates import near_duplicates
 from screenstats.llm.packing import pack_documents
 from screenstats.llm.repeated_passages import cut_repeated_passages
@@ -88,3 +89,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     models = train_language_models(documents.where(~held_out))
     found = identify_languages(documents, models)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document: places of the base phrases and labels."""
+    return scan_licenses(_table(spark, folder, "documents"))
