@@ -90,9 +90,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Byte start and end of every white-space separated word, and each text's word offsets."""
-    inside = _byte_tables(False)[1][data]
+def word_spans(
+    data: np.ndarray, offsets: np.ndarray, inside: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte start and end of every word, and each text's word offsets.
+
+    A word is a longest run of bytes for which the table ``inside`` is true; by
+    default, of anything but white space.
+    """
+    inside = (_byte_tables(False)[1] if inside is None else inside)[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     before = np.concatenate(([False], inside[:-1])) if len(data) else inside
@@ -102,10 +108,10 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(texts: pa.Array, lower: bool) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, lower: bool, inside: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """One hash per word (ASCII letters lower-cased first if asked) and each text's word offsets."""
     data, offsets = text_bytes(texts)
-    starts, ends, words = word_spans(data, offsets)
+    starts, ends, words = word_spans(data, offsets, inside)
     return run_hashes(_byte_tables(lower)[0][data], starts, ends, _BYTE_BASE), words
 
 

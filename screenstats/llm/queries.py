@@ -13,6 +13,7 @@ from screenstats.llm.language_id import identify_languages, train_language_model
 from screenstats.llm.licenses import scan_licenses
 from screenstats.llm.near_duplicates import near_duplicates
 from screenstats.llm.packing import pack_documents
+from screenstats.llm.quality import grade_texts, train_grades
 from screenstats.llm.repeated_passages import cut_repeated_passages
 from screenstats.llm.top_products import top_products
 from screenstats.llm.warc import archive_round_trip
@@ -94,3 +95,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in every document: places of the base phrases and labels."""
     return scan_licenses(_table(spark, folder, "documents"))
+
+
+def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The expected grade of every document: 0 for toxic, 1 for poor and 2 for good text."""
+    documents = _table(spark, folder, "documents")
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    model = train_grades(documents, _table(spark, folder, "labels").select("doc_id", grade.alias("grade")))
+    return grade_texts(documents, model, least=2)

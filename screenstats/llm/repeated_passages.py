@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenstats.llm import hashing
@@ -139,14 +139,15 @@ def _cut(window: int):
                         pa.array(lengths, pa.int64()),
                         pa.array([r or [] for r in removed], spans),
                         pa.array(kept, pa.string()),
+                        batch.column(4)[at:stop],
                     ],
-                    ["doc_id", "n_words", "n_removed", "removed", "text"],
+                    ["doc_id", "n_words", "n_removed", "removed", "text", "carried"],
                 )
 
     return run
 
 
-def cut_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+def cut_repeated_passages(docs: DataFrame, window: int = 50, carry: Column | None = None) -> DataFrame:
     """Cut every passage of ``window`` words or more that an earlier document also holds.
 
     ``docs`` needs ``doc_id`` (an integer) and ``text``; other columns are
@@ -155,7 +156,8 @@ def cut_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     document with a smaller doc_id; runs are judged on the input, so the first
     document with a passage keeps it.  Returns one row per input row:
     ``doc_id``, ``n_words``, ``n_removed``, ``removed`` (maximal word intervals,
-    end exclusive) and ``text`` (what is left, with its own white space).
+    end exclusive), ``text`` (what is left, with its own white space) and
+    ``carried`` (the row's value of ``carry``, so that callers need no join).
 
     Null texts stay null and have no words; texts shorter than a window lose
     nothing.  Rows that repeat a doc_id are one document and never remove each
@@ -163,7 +165,9 @@ def cut_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     as 64-bit hashes.
     """
     store = IterationStore(docs.sparkSession, "repeated-passages")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    columns = [F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")]
+    texts = docs.select(*columns)
+    carrying = docs.select(*columns, (F.lit(None).cast("string") if carry is None else carry).alias("carried"))
     outline = store.save(
         texts.mapInArrow(
             _outline(window), "doc_id long, n_words long, whole_a long, whole_b long, anchors array<long>"
@@ -190,11 +194,13 @@ def cut_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     repeated = repeated.agg(F.collect_set("run").alias("runs"))
 
     removals = store.save(copies.join(repeated, "doc_id", "full"), "removals")
+    kind = carrying.schema["carried"].dataType.simpleString()
     return (
-        texts.join(removals, "doc_id", "left")
-        .select("doc_id", "text", "copied", "runs")
+        carrying.join(removals, "doc_id", "left")
+        .select("doc_id", "text", "copied", "runs", "carried")
         .mapInArrow(
             _cut(window),
-            "doc_id long, n_words long, n_removed long, removed array<struct<start:long,end:long>>, text string",
+            "doc_id long, n_words long, n_removed long, removed array<struct<start:long,end:long>>, text string, "
+            f"carried {kind}",
         )
     )
