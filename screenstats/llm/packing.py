@@ -25,7 +25,7 @@ from screenstats.session import IterationStore
 GROUP = 20_000
 
 #: Encoded words that a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 
 class WordEncoder(dict):
@@ -49,8 +49,10 @@ class WordEncoder(dict):
         if len(self) >= REMEMBERED:
             self.clear()
         body = word[:-1]
-        if word.isascii() and word.isalpha() and not word.islower():
-            ids = self[word.lower()]
+        if word.isascii() and word.isalpha():
+            # plain letters need no normalising or splitting, only the merges
+            tokens = self.tokenizer.model.tokenize(word) if word.islower() else ()
+            ids = np.array([t.id for t in tokens], dtype="<u4").tobytes() or self[word.lower()]
         elif word[-1:] in (".", ",") and body.isascii() and body.isalpha():
             ids = self[body] + self[word[-1]]  # letters and signs are never merged
         else:
