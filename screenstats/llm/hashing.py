@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 WHITE_SPACE = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 
 #: Texts are processed in slices of about this many bytes, which bounds a task's memory.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD1342543DE82EF95
@@ -36,16 +36,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U64(31))
 
 
-@lru_cache(maxsize=8)
-def _powers(base: int, size: int) -> np.ndarray:
-    steps = np.full(size, base, dtype=_U64)
-    steps[0] = 1
-    return np.multiply.accumulate(steps)
+_POWERS: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64."""
-    return _powers(base, max(1024, 1 << int(n - 1).bit_length()))[:n]
+    """base**0 .. base**(n-1) modulo 2**64; one table per base grows as needed."""
+    if len(_POWERS.get(base, ())) < n:
+        steps = np.full(n + n // 4, base, dtype=_U64)
+        steps[0] = 1
+        _POWERS[base] = np.multiply.accumulate(steps)
+    return _POWERS[base][:n]
 
 
 @lru_cache(maxsize=8)

@@ -25,7 +25,7 @@ from screenstats.session import IterationStore
 GROUP = 20_000
 
 #: Encoded words that a worker remembers.
-REMEMBERED = 800_000
+REMEMBERED = 600_000
 
 
 class WordEncoder(dict):
@@ -61,6 +61,8 @@ class WordEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if text.isascii() and "<|" not in text:  # added tokens keep their case
+            text = text.lower()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
