@@ -7,15 +7,13 @@ Dumps use camelCase names (``titleType``); loaded tables use snake_case
 
 from __future__ import annotations
 
-import re
-
-_BEFORE_INNER_CAPITAL = re.compile(r"(?<!^)(?=[A-Z])")
+from string import ascii_uppercase
 
 
 def snake_case(name: str) -> str:
     """``titleType`` -> ``title_type``: an underscore before every non-initial
     capital, then lower case (so ``titleID`` becomes ``title_i_d``)."""
-    return _BEFORE_INNER_CAPITAL.sub("_", name).lower()
+    return name[:1].lower() + "".join("_" * (c in ascii_uppercase) + c.lower() for c in name[1:])
 
 
 def camel_case(name: str) -> str:

@@ -6,7 +6,7 @@ so they fuse into the scan's whole-stage code and never shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -68,13 +68,10 @@ def require_values(df: DataFrame, cols: str | Iterable[str]) -> DataFrame:
     return df.na.drop(how="any", subset=_names(cols))
 
 
-def fill_defaults(df: DataFrame, cols_vals: tuple[str, Any] | Sequence[tuple[str, Any]]) -> DataFrame:
-    """Replace NULLs from one ``(column, value)`` pair or a list of them.
+def fill_defaults(df: DataFrame, defaults: Mapping[str, Any]) -> DataFrame:
+    """Replace NULLs by each column's default, given as ``{column: value}``.
 
     As with ``DataFrame.na.fill``, a value whose type does not suit the column
     leaves that column unchanged.
     """
-    pairs = [cols_vals] if isinstance(cols_vals, tuple) else list(cols_vals)
-    for col, value in pairs:
-        df = df.na.fill(value, subset=[col])
-    return df
+    return df.na.fill(dict(defaults)) if defaults else df

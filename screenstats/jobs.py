@@ -511,7 +511,7 @@ def validate_title_dump(spark: SparkSession, root: str) -> DataFrame:
     lines = dump_lines(spark, root)
     out = run_dir(spark, "dump-validated")
     checked = write_table(dl.check_lines(lines), f"{out}/checked")
-    write_table(dl.accepted_rows(lines, checked), f"{out}/accepted")
+    write_table(dl.accepted_rows(checked), f"{out}/accepted")
     write_table(dl.counts_per_file(checked), f"{out}/counts")
     return write_table(dl.rejected_lines(checked), f"{out}/quarantine")
 
@@ -658,7 +658,7 @@ def require_values(spark: SparkSession, root: str, fmt: str = "parquet") -> Data
 
 def fill_defaults(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """Loaded titles with a missing adult flag set to false."""
-    return tf.fill_defaults(catalog(spark, root, fmt).titles, ("is_adult", False))
+    return tf.fill_defaults(catalog(spark, root, fmt).titles, {"is_adult": False})
 
 
 def clean_catalog(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:

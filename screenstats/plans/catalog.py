@@ -105,7 +105,7 @@ def convert_dumps(spark: SparkSession, dump_root: str, out_root: str) -> dict[st
 
 def clean_titles(titles: DataFrame) -> DataFrame:
     """A missing adult flag becomes false; nothing else changes."""
-    return tf.fill_defaults(titles, ("is_adult", False))
+    return tf.fill_defaults(titles, {"is_adult": False})
 
 
 def clean_people(people: DataFrame) -> DataFrame:

@@ -47,34 +47,34 @@ def latest_per_title(feed: DataFrame) -> DataFrame:
         F.col("w.average_rating").alias("average_rating"),
         F.col("w.num_votes").alias("num_votes"),
         F.col("w.updated_at").alias("updated_at"),
+        F.col("w.received_at").alias("received_at"),
+        F.col("w.update_id").alias("update_id"),
     )
 
 
+#: What decides between two updates of a title, in this order.
+UPDATE_ORDER = {"updated_at": "timestamp", "received_at": "timestamp", "update_id": "long"}
+
+
 def merge_rating_updates(ratings: DataFrame, feed: DataFrame) -> DataFrame:
     """Upsert the feed into a ratings table: every title holds its latest rating.
 
-    ``ratings`` may carry an ``updated_at`` column from an earlier merge; an
-    update replaces a row only when it is not older than what the row holds,
-    so merging the same feed again changes nothing.  Titles without updates
-    keep their row; titles only in the feed are inserted."""
-    if "updated_at" not in ratings.columns:
-        ratings = ratings.withColumn("updated_at", F.lit(None).cast("timestamp"))
-    current = ratings.select(
-        "tconst",
-        F.col("average_rating").alias("old_rating"),
-        F.col("num_votes").alias("old_votes"),
-        F.col("updated_at").alias("old_updated_at"),
-    )
-    merged = current.join(latest_per_title(feed), "tconst", "full")
-    take_new = F.col("updated_at").isNotNull() & (
-        F.col("old_updated_at").isNull() | (F.col("updated_at") >= F.col("old_updated_at"))
-    )
-    return merged.select(
-        "tconst",
-        F.when(take_new, F.col("average_rating")).otherwise(F.col("old_rating")).alias("average_rating"),
-        F.when(take_new, F.col("num_votes")).otherwise(F.col("old_votes")).alias("num_votes"),
-        F.when(take_new, F.col("updated_at")).otherwise(F.col("old_updated_at")).alias("updated_at"),
-    )
+    ``ratings`` may carry the columns of UPDATE_ORDER from an earlier merge.  An
+    update replaces a row only if it comes after the one the row holds, so
+    merging the same feed again changes nothing and a correction stays however
+    often older deliveries are repeated.  Titles without updates keep their
+    row; titles only in the feed are inserted."""
+    missing = {c: F.lit(None).cast(kind) for c, kind in UPDATE_ORDER.items() if c not in ratings.columns}
+    names = ["average_rating", "num_votes", *UPDATE_ORDER]
+    current = ratings.withColumns(missing).select("tconst", F.struct(*names).alias("old"))
+    latest = latest_per_title(feed).select("tconst", F.struct(*names).alias("new"))
+
+    def order(side: str) -> Column:
+        return F.struct(*(F.col(f"{side}.{c}") for c in UPDATE_ORDER))
+
+    newer = F.col("new").isNotNull() & (F.col("old.updated_at").isNull() | (order("new") > order("old")))
+    kept = F.when(newer, F.col("new")).otherwise(F.col("old"))
+    return current.join(latest, "tconst", "full").select("tconst", kept.alias("kept")).select("tconst", "kept.*")
 
 
 def daily_vote_gain(feed: DataFrame) -> DataFrame:

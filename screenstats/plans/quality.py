@@ -55,7 +55,8 @@ def column_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Cells are unpivoted to (table, column, value-as-text) and counted per
     value first, which combines map-side; a second aggregation per column
-    then counts rows, NULLs and distinct values."""
+    then counts rows, NULLs and distinct values.  Columns of an empty table
+    have zeros."""
     cells = []
     for name, df in tables.items():
         pairs = F.array(
@@ -63,11 +64,14 @@ def column_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
         cells.append(df.select(F.lit(name).alias("table_name"), F.inline(pairs)))
     per_value = _union(cells).groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    return per_value.groupBy("table_name", "column_name").agg(
+    counts = per_value.groupBy("table_name", "column_name").agg(
         F.sum("n").alias("row_count"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"),
         F.count("value").alias("distinct_count"),
     )
+    names = [(name, c) for name, df in tables.items() for c in df.columns]
+    columns = next(iter(tables.values())).sparkSession.createDataFrame(names, "table_name string, column_name string")
+    return columns.join(counts, ["table_name", "column_name"], "left").fillna(0)
 
 
 def _key_text(cols: tuple[str, ...]) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from screenstats.plans.feed import merge_rating_updates
 
 _VERSION = "version="
+_COLUMNS = ("tconst", "average_rating", "num_votes", "updated_at")
 
 
 def _versions(spark: SparkSession, table_path: str, *, complete_only: bool = True) -> list[int]:
@@ -35,7 +36,7 @@ def _versions(spark: SparkSession, table_path: str, *, complete_only: bool = Tru
 def current_ratings(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The current version of the table, or None before the first merge."""
     versions = _versions(spark, table_path)
-    return spark.read.parquet(f"{table_path}/{_VERSION}{versions[-1]}") if versions else None
+    return spark.read.parquet(f"{table_path}/{_VERSION}{versions[-1]}").select(*_COLUMNS) if versions else None
 
 
 def apply_rating_updates(
@@ -58,4 +59,4 @@ def apply_rating_updates(
     taken = _versions(spark, table_path, complete_only=False)
     target = f"{table_path}/{_VERSION}{(taken[-1] + 1) if taken else 0}"
     merge_rating_updates(current, feed).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.parquet(target).select(*_COLUMNS)

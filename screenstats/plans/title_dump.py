@@ -16,7 +16,7 @@ def winning_dump_rows(lines: DataFrame) -> DataFrame:
     """Per tconst, the accepted dump row of the greatest file name (files are
     applied in ascending name order, so the last one wins).  ``max`` over a
     struct led by the file name combines map-side."""
-    rows = accepted_rows(lines, check_lines(lines))
+    rows = accepted_rows(check_lines(lines))
     best = F.max(F.struct("file_name", *VALUE_COLUMNS)).alias("w")
     return rows.groupBy("tconst").agg(best).select(
         "tconst", *[F.col(f"w.{c}").alias(c) for c in VALUE_COLUMNS], F.col("w.file_name").alias("source")

@@ -110,7 +110,7 @@ def test_dump_ingest_once(spark, folder, tmp_path):
     lines = dl.lines_form(spark.read.parquet(f"{folder}/dump_lines.parquet"))
     checked = dl.check_lines(lines)
     assert sorted(spark_rows(dump_stream.staged_titles(spark, out))) == sorted(
-        spark_rows(dl.accepted_rows(lines, checked))
+        spark_rows(dl.accepted_rows(checked))
     )
     assert sorted(spark_rows(dump_stream.quarantined_lines(spark, out))) == sorted(
         spark_rows(dl.rejected_lines(checked))

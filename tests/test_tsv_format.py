@@ -73,8 +73,8 @@ def test_renames_and_null_handling(spark):
     snake = spark.createDataFrame([(1,)], "title_ID int")
     assert tf.camel_case_columns(snake).columns == ["titleId"]
     assert tf.drop_columns(df, ["isAdult", "missing"]).columns == ["titleID", "primaryName"]
-    assert tf.fill_defaults(df, ("isAdult", False)).first().isAdult is False
-    assert tf.fill_defaults(df, [("primaryName", "y"), ("isAdult", True)]).first().isAdult is True
+    assert tf.fill_defaults(df, {"isAdult": False}).first().isAdult is False
+    assert tf.fill_defaults(df, {"primaryName": "y", "isAdult": True}).first().isAdult is True
     assert tf.require_values(df, ["isAdult"]).count() == 0
     with pytest.raises(Exception):
         tf.require_values(df, ["missing"]).count()
