@@ -191,7 +191,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     members = store.save(keys.join(shared, "key").select("doc_id", "pivot").distinct(), "members")
     unit = ["pivot", "one", "two"]
     links = (
-        texts.join(_units(members), "doc_id")
+        texts.join(_units(members).hint("merge"), "doc_id")  # grows like the members, so never broadcast
         .select(*unit, "doc_id", "text")
         .repartition(*unit)
         .sortWithinPartitions(*unit)
