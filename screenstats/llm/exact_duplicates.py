@@ -24,10 +24,12 @@ from screenstats.session import IterationStore
 
 #: Bytes per block.
 BLOCK_BYTES = 4096
+#: Rows whose blocks are numbered together.
+ROWS = 2000
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the rows, and the distinct blocks within each batch.
+    """Number the rows, and the distinct blocks within each batch of ROWS.
 
     A block's bytes are sent on once per batch; its later occurrences only
     repeat the number.  So a text copied a million times costs the sort one
@@ -35,7 +37,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     space = bytes(WHITE_SPACE)
     counter = TaskContext.get().partitionId() << 40
-    for batch in batches:
+    for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, len(whole), ROWS)):
         numbers: dict[bytes, int] = {}
         rows, digests, refs, blocks, ends = [], [], [], [], [0]
         for text in batch.column(1):
