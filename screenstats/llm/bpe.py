@@ -21,7 +21,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from screenstats.llm.batches import bound_batches, whole_texts
 
 #: How texts are split before merging: contractions, words, numbers, other signs, white space.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -176,13 +177,14 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
                 lists = pa.ListArray.from_arrays(ends, np.concatenate(ids))
                 yield pa.RecordBatch.from_arrays([part.column(0), lists], ["doc_id", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    return whole_texts(docs).mapInArrow(
         run, "doc_id long, ids array<int>"
     )
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """``encoded`` (``doc_id``, ``ids``) with the ``text`` that its ids spell; null ids give a null text."""
+    bound_batches(encoded.sparkSession)
     with open(tokenizer, encoding="utf-8") as file:
         definition = encoded.sparkSession.sparkContext.broadcast(file.read())
 

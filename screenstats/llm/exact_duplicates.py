@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from screenstats.llm.batches import whole_texts
 from screenstats.llm.hashing import WHITE_SPACE
 from screenstats.session import IterationStore
 
@@ -101,7 +102,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     """
     store = IterationStore(docs.sparkSession, "exact-duplicates")
     cut = store.save(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
+        whole_texts(docs).mapInArrow(
             _cut,
             "row long, doc_id long, n_chars long, text_sha256 string, refs array<long>, blocks array<binary>",
         ),

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenstats.llm import hashing, minhash
+from screenstats.llm.batches import whole_texts
 from screenstats.operators.components import connected_components
 from screenstats.session import IterationStore
 
@@ -29,8 +30,9 @@ from screenstats.session import IterationStore
 BAND_ROWS = 4
 #: Chance that banding misses a pair exactly at the threshold.
 MISS_RATE = 1e-6
-#: Documents of one pivot that a task compares at once.
+#: Documents of one pivot in a block, and their shingles; a task compares two blocks at most.
 BLOCK = 2000
+BLOCK_SHINGLES = 400_000
 
 
 def band_count(similarity: float) -> int:
@@ -142,7 +144,8 @@ def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
 
 def _units(members: DataFrame) -> DataFrame:
     """Deal each pivot's members to units of work: one, or all pairs of its blocks."""
-    sizes = members.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).where("blocks > 1")
+    full = F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)
+    sizes = members.groupBy("pivot").agg(F.least(F.ceil(full), F.count("*")).alias("blocks")).where("blocks > 1")
     blocks = F.coalesce("blocks", F.lit(1))
     return (
         members.join(sizes, "pivot", "left")
@@ -169,7 +172,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     """
     spark = docs.sparkSession
     store = IterationStore(spark, "near-duplicates")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = whole_texts(docs)
     features = store.save(
         texts.mapInArrow(
             _features(shingle, band_count(percent / 100)),
@@ -185,10 +188,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         .select(*same, "first.doc_id", "first.bands", (F.col("first.doc_id") != F.col("last")).alias("copied")),
         "distinct",
     )
-    keys = store.save(distinct.select("doc_id", F.explode("bands").alias("key")), "keys")
+    keys = store.save(distinct.select("doc_id", "n_shingles", F.explode("bands").alias("key")), "keys")
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
     shared = store.save(shared.where("pivot < last").select("key", "pivot"), "shared")
-    members = store.save(keys.join(shared, "key").select("doc_id", "pivot").distinct(), "members")
+    members = store.save(keys.join(shared, "key").select("doc_id", "n_shingles", "pivot").distinct(), "members")
     unit = ["pivot", "one", "two"]
     links = (
         texts.join(_units(members).hint("merge"), "doc_id")  # grows like the members, so never broadcast

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from screenstats.llm.batches import whole_texts
 from screenstats.session import IterationStore
 
 #: Pieces that one task packs together; more pieces make more such groups.
@@ -183,9 +184,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4
     with open(tokenizer, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
     store = IterationStore(docs.sparkSession, "packing")
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     columns = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-    pieces = store.save(texts.mapInArrow(_pieces(definition, end_id, length), columns), "pieces")
+    pieces = store.save(whole_texts(docs).mapInArrow(_pieces(definition, end_id, length), columns), "pieces")
     groups = -(-pieces.count() // GROUP)
     group = F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(max(groups, 1)))
     return (

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenstats.llm import hashing
+from screenstats.llm.batches import whole_texts
 
 #: Features are hashed to this many weights.
 FEATURES = 1 << 18
@@ -119,7 +120,7 @@ def train_grades(docs: DataFrame, ratings: DataFrame, sample: int = SAMPLE) -> G
     """
     rated = ratings.select(F.col("doc_id").cast("long"), F.col("grade").cast("int")).dropna()
     chosen = rated.orderBy(F.xxhash64("doc_id"), "grade").limit(sample)
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
+    texts = whole_texts(docs).dropna()
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,5 +165,4 @@ def grade_texts(docs: DataFrame, model: GradeModel, least: int, chance: float =
                     ["doc_id", "expected_grade", "reaches", "kept"],
                 )
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(run, "doc_id long, expected_grade double, reaches double, kept boolean")
+    return whole_texts(docs).mapInArrow(run, "doc_id long, expected_grade double, reaches double, kept boolean")

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenstats.llm import hashing
+from screenstats.llm.batches import whole_texts
 from screenstats.session import IterationStore
 
 #: Words in an anchor.
@@ -165,9 +166,8 @@ def cut_repeated_passages(docs: DataFrame, window: int = 50, carry: Column | Non
     as 64-bit hashes.
     """
     store = IterationStore(docs.sparkSession, "repeated-passages")
-    columns = [F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")]
-    texts = docs.select(*columns)
-    carrying = docs.select(*columns, (F.lit(None).cast("string") if carry is None else carry).alias("carried"))
+    texts = whole_texts(docs)
+    carrying = whole_texts(docs, (F.lit(None).cast("string") if carry is None else carry).alias("carried"))
     outline = store.save(
         texts.mapInArrow(
             _outline(window), "doc_id long, n_words long, whole_a long, whole_b long, anchors array<long>"

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from screenstats.llm.batches import bound_batches
 from screenstats.session import IterationStore
 
 #: Vectors and queries per block.
@@ -126,6 +127,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
     are candidates of their own, but never of a query with the same id.
     """
     store = IterationStore(vectors.sparkSession, "top-products")
+    bound_batches(vectors.sparkSession)
     usable = F.col("vec_id").isNotNull() & F.col("cells").isNotNull() & ~F.exists("cells", lambda x: x.isNull())
     rows = store.save(vectors.where(usable).select(F.col("vec_id").cast("long"), F.col("cells").cast("array<long>"), is_query.alias("asks")), "rows")
     vectors = store.save(rows.select("vec_id", "cells").mapInArrow(_blocks, _BLOCKS), "vectors")

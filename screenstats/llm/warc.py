@@ -23,6 +23,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from screenstats.llm.batches import bound_batches
 from screenstats.session import IterationStore, run_dir
 
 CHUNK_BYTES = 1 << 20
@@ -111,6 +112,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     repeat the largest page_id are all responses; so are rows without one.
     """
     store = IterationStore(pages.sparkSession, "archives")
+    bound_batches(pages.sparkSession)
     payload = F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "UTF-8")
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"))
     same = {"sha1": F.sha1("payload"), "payload_bytes": F.octet_length("payload").cast("long")}
