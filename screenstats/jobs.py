@@ -60,7 +60,7 @@ class DumpTables(Mapping):
         if name not in self._read:
             spec = self._specs[name]
             reader = read_dump if self._fmt == "tsv" else read_dump_parquet
-            self._read[name] = reader(self._spark, spec, cat.table_path(self._root, spec, self._fmt))
+            self._read[name] = reader(self._spark, spec, cat.table_path(self._root, spec, self._fmt, self._spark))
         return self._read[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -92,7 +92,7 @@ def load_dump(spark: SparkSession, spec: TableSpec, dump_path: str, out_path: st
 
 
 def _save(spark: SparkSession, root: str, spec: TableSpec, fmt: str) -> DataFrame:
-    loaded = load_table(spark, spec, cat.table_path(root, spec, fmt), fmt=fmt)
+    loaded = load_table(spark, spec, cat.table_path(root, spec, fmt, spark), fmt=fmt)
     return sinks.save_table(loaded, spec, run_dir(spark, f"saved-{spec.name}"))
 
 

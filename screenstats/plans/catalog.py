@@ -94,11 +94,17 @@ def convert_dumps(spark: SparkSession, dump_root: str, out_root: str) -> dict[st
     """Write Parquet copies of the seven dumps below ``dump_root`` (dump form:
     the dumps' columns and types) into ``out_root``, where every job can read
     them with ``fmt="parquet"``: filters and column pruning then reach the
-    files, and the text is parsed once.  Returns the written paths."""
+    files, and the text is parsed once.  A gzipped dump can only be read by one
+    task; its rows are then dealt out, so the copy has a file per core and later
+    jobs read it in parallel.  Returns the written paths."""
     written = {}
     for spec in _SPECS.values():
         target = table_path(out_root, spec, "parquet")
-        read_dump(spark, spec, table_path(dump_root, spec, "tsv", spark)).write.mode("errorifexists").parquet(target)
+        source = table_path(dump_root, spec, "tsv", spark)
+        rows = read_dump(spark, spec, source)
+        if source.endswith(".gz"):
+            rows = rows.repartition(spark.sparkContext.defaultParallelism)
+        rows.write.mode("errorifexists").parquet(target)
         written[spec.name] = target
     return written
 

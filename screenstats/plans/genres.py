@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from screenstats.session import cut_lineage
+
 SMOOTHING = 2.0
 WORD = r"[\p{L}\p{M}\p{Nd}]+"
 
@@ -124,7 +126,7 @@ def predict(
 
 def genre_classifier(titles: DataFrame, credits: DataFrame, aliases: DataFrame) -> DataFrame:
     """Predicted genres for every title without genres."""
-    tokens = title_tokens(titles, credits, aliases)
+    tokens = cut_lineage(title_tokens(titles, credits, aliases), "title-tokens")  # read by every step below
     lifts, weights, prior = fit(tokens, title_labels(titles))
     untagged = titles.filter(F.col("genres").isNull()).select("tconst")
     return predict(tokens.join(untagged, "tconst", "left_semi"), lifts, weights, prior)

@@ -117,16 +117,14 @@ def people_namesakes(people: DataFrame) -> DataFrame:
     """Groups of two or more distinct people sharing a normalised name and
     birth year: candidates for duplicate entries.
 
-    People are deduplicated on (key, year, id) first, which is combined
-    map-side, before ids are gathered per group."""
-    keyed = (
-        people.filter(F.col("primary_name").isNotNull())
-        .select(normalised("primary_name").alias("name_key"), "birth_year", "nconst")
-        .filter(F.col("name_key") != "")
-        .distinct()
+    Ids are gathered as sets, which are combined map-side.  Blank names are
+    told apart only after grouping, in one test with the group's size: a filter
+    on the name alone would be moved below and normalise every name twice."""
+    keyed = people.filter(F.col("primary_name").isNotNull()).select(
+        normalised("primary_name").alias("name_key"), "birth_year", "nconst"
     )
-    return (
-        keyed.groupBy("name_key", "birth_year")
-        .agg(F.count(F.lit(1)).alias("people"), F.array_sort(F.collect_list("nconst")).alias("nconsts"))
-        .filter(F.col("people") >= 2)
+    groups = keyed.groupBy("name_key", "birth_year").agg(F.array_sort(F.collect_set("nconst")).alias("nconsts"))
+    size = F.size("nconsts").cast("bigint")
+    return groups.filter(F.when(F.col("name_key") != "", size) >= 2).select(
+        "name_key", "birth_year", size.alias("people"), "nconsts"
     )

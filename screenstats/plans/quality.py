@@ -193,7 +193,7 @@ def runtime_outliers(titles: DataFrame, *, fence: float = OUTLIER_FENCE, accurac
     runtimes come from Spark's percentile sketch (bounded memory per type,
     rank error at most 1/``accuracy`` of the group); a runtime below
     ``Q1 - fence * IQR`` or above ``Q3 + fence * IQR`` is flagged.  The fences
-    are one row per type and join back to the titles."""
+    are one row per type, so they are broadcast and no title is shuffled."""
     known = titles.filter(F.col("runtime_minutes").isNotNull()).select("tconst", "title_type", "runtime_minutes")
     quartiles = known.groupBy("title_type").agg(
         F.percentile_approx("runtime_minutes", [0.25, 0.75], accuracy).alias("q")
@@ -205,7 +205,7 @@ def runtime_outliers(titles: DataFrame, *, fence: float = OUTLIER_FENCE, accurac
         (F.col("q")[1] + fence * iqr).cast("double").alias("high_fence"),
     )
     return (
-        known.join(fences, known.title_type.eqNullSafe(fences.title_type))
+        known.join(F.broadcast(fences), known.title_type.eqNullSafe(fences.title_type))
         .drop(fences.title_type)
         .filter((F.col("runtime_minutes") < F.col("low_fence")) | (F.col("runtime_minutes") > F.col("high_fence")))
         .select("tconst", "title_type", "runtime_minutes", "low_fence", "high_fence")

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenstats.plans.catalog import is_performer, recent
@@ -94,21 +94,15 @@ def cast_age_mix(
     """
     movies = titles.filter((F.col("title_type") == "movie") & F.col("start_year").isNotNull())
     born = people.filter(F.col("birth_year").isNotNull()).select("nconst", "birth_year")
-    on_movies = (
+    # A person with a huge share of all credits meets one row of the people
+    # table, so adaptive execution can split that key over many tasks.
+    aged = (
         credits.filter(is_performer())
         .select("tconst", "nconst")
         .join(movies.select("tconst", "start_year"), "tconst")
+        .join(born, "nconst")
+        .select("tconst", (F.col("start_year") - F.col("birth_year")).alias("age"))
     )
-    # Credits per (person, year) first: a person with a huge share of all
-    # credits reaches the join with the people table as one row per year.
-    per_person_year = on_movies.groupBy("nconst", "start_year").agg(F.count(F.lit(1)).alias("credits"))
-    aged = per_person_year.join(born, "nconst").select(
-        "credits", (F.col("start_year") - F.col("birth_year")).alias("age")
-    )
-    qualifying = on_movies.join(born.select("nconst"), "nconst", "left_semi").select("tconst")
-    # one aggregate over both inputs: bracket sums from the aged rows, the
-    # divisor from the qualifying movie ids
-    both = aged.unionByName(qualifying, allowMissingColumns=True)
     labels = age_groups(bounds)
     edges = [None, *bounds, None]
     sums = []
@@ -119,8 +113,8 @@ def cast_age_mix(
             cond = cond & (F.col("age") >= lo)
         if hi is not None:
             cond = cond & (F.col("age") < hi)
-        sums.append(F.coalesce(F.sum(F.when(cond, F.col("credits"))), F.lit(0)).alias(f"c{i}"))
-    totals = both.agg(*sums, F.countDistinct("tconst").alias("movies"))
+        sums.append(F.count_if(cond).alias(f"c{i}"))
+    totals = aged.agg(*sums, F.countDistinct("tconst").alias("movies"))
     movies_col = F.col("movies")
     rows = F.array(
         *[
@@ -137,9 +131,9 @@ def cast_age_mix(
 def top_movie_per_year(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     """The most-voted rated movie of each start year, keeping all ties.
 
-    A year whose votes are all NULL keeps every candidate.  The yearly maximum
-    is a map-side combined aggregate joined back, so a year holding most of
-    the movies never lands in a single window task."""
+    A year whose votes are all NULL keeps every candidate.  Spark drops lower
+    ranks within each task before the shuffle, so a year holding most of the
+    movies sends few rows to its window."""
     cand = _rated(
         titles.filter(
             (F.col("title_type") == "movie")
@@ -150,10 +144,10 @@ def top_movie_per_year(titles: DataFrame, ratings: DataFrame) -> DataFrame:
         "primary_title",
         "start_year",
     )
-    best = cand.groupBy("start_year").agg(F.max("num_votes").alias("best_votes"))
+    most_voted = Window.partitionBy("start_year").orderBy(F.desc_nulls_last("num_votes"))
     return (
-        cand.join(best, "start_year")
-        .filter(F.col("best_votes").isNull() | (F.col("num_votes") == F.col("best_votes")))
+        cand.withColumn("place", F.rank().over(most_voted))
+        .filter(F.col("place") == 1)
         .select("start_year", "primary_title")
         .orderBy(F.desc("start_year"), F.asc("primary_title"))
     )

@@ -66,3 +66,26 @@ def test_year_filter_reaches_the_scan(spark, folder):
 def test_per_genre_top_k_limits_before_the_shuffle(spark, folder):
     plan = physical(jobs.top_titles_per_genre(spark, folder))
     assert "WindowGroupLimit" in plan
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_names_are_normalised_once(spark, data_dir):
+    assert _plan(jobs.people_namesakes(spark, f"{data_dir}/sf0.001")).count("ArrowEvalPython") <= 1
+
+
+def test_titles_are_not_shuffled_by_type(spark, data_dir):
+    plan = _plan(jobs.runtime_outliers(spark, f"{data_dir}/sf0.001"))
+    assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning(title_type") == 1
+
+
+def test_yearly_winners_are_picked_before_the_shuffle(spark, data_dir):
+    plan = _plan(jobs.top_movie_per_year(spark, f"{data_dir}/sf0.001"))
+    assert "WindowGroupLimit" in plan and plan.count("title_ratings") == 1
+
+
+def test_cast_ages_read_each_table_once(spark, data_dir):
+    plan = _plan(jobs.cast_age_mix(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("FileScan") == 3
