@@ -73,7 +73,7 @@ def _plan(df):
 
 
 def test_names_are_normalised_once(spark, data_dir):
-    assert _plan(jobs.people_namesakes(spark, f"{data_dir}/sf0.001")).count("ArrowEvalPython") <= 1
+    assert _plan(jobs.people_namesakes(spark, f"{data_dir}/sf0.001")).count("EvalPython [") == 1
 
 
 def test_titles_are_not_shuffled_by_type(spark, data_dir):
