@@ -9,13 +9,13 @@ the remaining capacities.
 from __future__ import annotations
 
 import os
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,8 +78,9 @@ def _pieces(definition, end_id: int, length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value)
+        number = TaskContext.get().partitionId() << 40
         for batch in batches:
-            docs, starts, lengths, sums, totals = [], [], [], [], []
+            docs, starts, lengths, totals, tokens = [], [], [], [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = memoryview(encoder.encode(text.as_py() or "") + end)
                 total = len(ids) // 4
@@ -88,11 +89,13 @@ def _pieces(definition, end_id: int, length: int):
                     docs.append(doc)
                     starts.append(start)
                     lengths.append(len(piece) // 4)
-                    sums.append(zlib.crc32(piece))
                     totals.append(total)
+                    tokens.append(piece)
+            pieces = range(number, number + len(docs))
+            number += len(docs)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x, pa.int64()) for x in (docs, starts, lengths, sums, totals)],
-                ["doc_id", "start", "length", "ids_crc32", "doc_tokens"],
+                [*(pa.array(x, pa.int64()) for x in (pieces, docs, starts, lengths, totals)), pa.array(tokens, pa.binary())],
+                ["piece", "doc_id", "start", "length", "doc_tokens", "ids"],
             )
 
     return run
@@ -154,15 +157,12 @@ def best_fit_decreasing(lengths: list[int], length: int) -> list[tuple[int, int]
 
 def _place(length: int):
     def run(pieces: pa.Table) -> pa.Table:
-        pieces = pieces.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
+        order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending"), ("mark", "ascending")]
+        pieces = pieces.sort_by(order)
         places = best_fit_decreasing(pieces.column("length").to_pylist(), length)
         sequences, offsets = np.array(places, dtype=np.int64).T
         group = pieces.column("group")[0].as_py()
-        return (
-            pieces.drop_columns(["group"])
-            .append_column("sequence_id", pa.array(sequences + (group << 32)))
-            .append_column("offset", pa.array(offsets))
-        )
+        return pa.table({"piece": pieces.column("piece"), "sequence_id": sequences + (group << 32), "offset": offsets})
 
     return run
 
@@ -175,8 +175,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4
     in the JSON form of the tokenizers library, which the driver reads and
     sends to the workers; ``end_id`` closes each document.  Returns one row per
     piece: ``doc_id``, ``start`` and ``length`` (its span of the document's
-    tokens), ``ids_crc32`` (a checksum of its ids as little-endian 32-bit
-    integers), ``doc_tokens``, ``sequence_id`` and ``offset`` (its place).
+    tokens), ``doc_tokens``, ``ids`` (its token ids as little-endian 32-bit
+    integers in bytes), ``sequence_id`` and ``offset`` (its place).  The pieces
+    of a sequence, joined by offset, are its tokens.
 
     A null or empty text is one piece that holds only the end id.  Rows that
     repeat a doc_id, or have none, are packed like any other.
@@ -184,12 +185,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4
     with open(tokenizer, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
     store = IterationStore(docs.sparkSession, "packing")
-    columns = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-    pieces = store.save(whole_texts(docs).mapInArrow(_pieces(definition, end_id, length), columns), "pieces")
+    columns = "piece long, doc_id long, start long, length long, doc_tokens long, ids binary"
+    pieces = whole_texts(docs).mapInArrow(_pieces(definition, end_id, length), columns)
+    pieces = store.save(pieces.withColumn("mark", F.xxhash64("doc_id", "start", "ids")), "pieces")
     groups = -(-pieces.count() // GROUP)
-    group = F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(max(groups, 1)))
-    return (
-        pieces.withColumn("group", group)
+    # only lengths are packed; the ids stay behind and meet their places afterwards
+    places = (
+        pieces.select("piece", "doc_id", "start", "length", "mark", F.pmod("mark", F.lit(max(groups, 1))).alias("group"))
         .groupBy("group")
-        .applyInArrow(_place(length), f"{columns}, sequence_id long, offset long")
+        .applyInArrow(_place(length), "piece long, sequence_id long, offset long")
     )
+    return pieces.drop("mark").join(places.hint("shuffle_hash"), "piece").drop("piece")

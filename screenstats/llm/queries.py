@@ -57,8 +57,10 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents packed into training sequences of 4096 tokens."""
-    return pack_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), end_id=2)
+    """Documents packed into training sequences of 4096 tokens, with a checksum of each piece's ids."""
+    packed = pack_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), end_id=2)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from screenstats.llm.bpe import BytePairEncoder, decode_ids, encode_texts
 from screenstats.llm.packing import OpenSequences, best_fit_decreasing, pack_documents
+from screenstats.llm.queries import packed_documents
 from tests.llm.rows import corpus, documents
 
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -43,12 +44,12 @@ def test_packing_places_every_token_once(spark, length):
     sequences, pieces = defaultdict(list), defaultdict(list)
     for row in found:
         sequences[row.sequence_id].append((row.offset, row.length))
-        pieces[row.doc_id].append((row.start, row.length, row.ids_crc32, row.doc_tokens))
+        pieces[row.doc_id].append((row.start, row.length, bytes(row.ids), row.doc_tokens))
     for i, text in rows:
         ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 2], dtype="<u4")
         at = 0
-        for start, size, checksum, total in sorted(pieces[i]):
-            assert (start, checksum, total) == (at, zlib.crc32(ids[at : at + size].tobytes()), len(ids))
+        for start, size, tokens, total in sorted(pieces[i]):
+            assert (start, tokens, total) == (at, ids[at : at + size].tobytes(), len(ids))
             at += size
         assert at == len(ids)
     for placed in sequences.values():
@@ -59,6 +60,13 @@ def test_packing_places_every_token_once(spark, length):
         assert at <= length
 
 
+def test_checksums_are_those_of_the_ids(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    packed = pack_documents(spark.read.parquet(f"{folder}/documents.parquet"), WORDS, end_id=2).collect()
+    found = packed_documents(spark, folder).collect()
+    assert {(r.doc_id, r.start, r.ids_crc32) for r in found} == {(r.doc_id, r.start, zlib.crc32(r.ids)) for r in packed}
+
+
 def test_tightest_open_sequence_is_taken():
     room = OpenSequences(100)
     for capacity, sequence in ((10, 1), (40, 2), (41, 3), (100, 4)):
