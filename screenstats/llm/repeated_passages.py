@@ -32,6 +32,8 @@ def _anchors(words: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:
     """The anchor of every run of ``window`` words inside one text."""
     width = window - min(ANCHOR, window) + 1
     smallest, runs = hashing.window_hashes(words, offsets, window - width + 1)
+    if len(smallest) < width:  # no text is as long as a window
+        return smallest[:0]
     reach = 1
     while reach * 2 <= width:
         smallest = np.minimum(smallest[: len(smallest) - reach], smallest[reach:])

@@ -5,13 +5,15 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from screenstats.llm import near_duplicates as near
 from screenstats.llm.exact_duplicates import BLOCK_BYTES, exact_duplicates
+from screenstats.llm.hashing import word_hashes
 from screenstats.llm.near_duplicates import near_duplicates
-from screenstats.llm.repeated_passages import cut_repeated_passages
+from screenstats.llm.repeated_passages import _anchors, cut_repeated_passages
 from tests.llm.rows import corpus, documents
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -109,3 +111,16 @@ def test_empty_tables_and_missing_ids(spark, operator):
     assert operator(documents(spark, [])).count() == 0
     text = " ".join(map(str, range(80)))
     assert operator(documents(spark, [(None, text), (None, None), (3, text), (3, text)])).count() == 4
+
+
+def test_short_texts_that_travel_alone_lose_nothing(spark):
+    rows = [(n, " ".join(f"{n}-{i}" for i in range(n))) for n in range(1, 61)]
+    alone = documents(spark, rows).repartitionByRange(len(rows), "doc_id")
+    found = cut_repeated_passages(alone).collect()
+    assert {(r.doc_id, r.n_words, r.n_removed) for r in found} == {(n, n, 0) for n, _ in rows}
+
+
+def test_anchors_of_every_length():
+    for n in range(120):
+        texts = pa.array([" ".join(f"w{i}" for i in range(n))])
+        assert len(_anchors(*word_hashes(texts, lower=False), 50)) == max(n - 49, 0)
