@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from screenstats.llm.bpe import decode_ids, encode_texts
 from screenstats.llm.exact_duplicates import exact_duplicates
+from screenstats.llm.hard_negatives import hard_negatives
+from screenstats.llm.html_text import extract_texts, learn_weights
 from screenstats.llm.language_id import identify_languages, train_language_models
 from screenstats.llm.licenses import scan_licenses
 from screenstats.llm.near_duplicates import near_duplicates
@@ -16,7 +18,9 @@ from screenstats.llm.packing import pack_documents
 from screenstats.llm.quality import grade_texts, train_grades
 from screenstats.llm.repeated_passages import cut_repeated_passages
 from screenstats.llm.top_products import top_products
+from screenstats.llm.vector_blocks import whole_cells
 from screenstats.llm.warc import archive_round_trip
+from screenstats.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -105,3 +109,25 @@ def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
     model = train_grades(documents, _table(spark, folder, "labels").select("doc_id", grade.alias("grade")))
     return grade_texts(documents, model, least=2)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's whitened coordinates on the four leading components, in units of 1/256."""
+    cells = whole_cells(F.col("embedding"), 256).alias("cells")
+    found = whiten(_table(spark, folder, "embeddings").select("vec_id", cells), count=4)
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def hard_negative_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; every seventh row has a wrong label, as noisy data does."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label")
+    cells = whole_cells(F.col("embedding"), 256).alias("cells")
+    vectors = _table(spark, folder, "embeddings").select("vec_id", label, cells)
+    return hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, with its length."""
+    pages = _table(spark, folder, "pages")
+    found = extract_texts(pages, learn_weights(pages), "page_id", "url")
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
