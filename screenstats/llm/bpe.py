@@ -27,8 +27,9 @@ from screenstats.llm.batches import bound_batches, whole_texts
 #: How texts are split before merging: contractions, words, numbers, other signs, white space.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-#: Encoded pieces that a worker remembers.
+#: Encoded pieces that a worker remembers, and letters of the longest one among them.
 REMEMBERED = 400_000
+LONGEST = 32
 
 
 def _byte_letters() -> dict[str, int]:
@@ -128,7 +129,9 @@ class BytePairEncoder(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = self[piece] = self.ids[self._encode(piece.encode().decode("latin-1"))].tobytes()
+        ids = self.ids[self._encode(piece.encode().decode("latin-1"))].tobytes()
+        if len(piece) <= LONGEST:
+            self[piece] = ids
         return ids
 
     def encode(self, text: str) -> np.ndarray:

@@ -207,7 +207,9 @@ def hard_negatives(
     rows = store.save(rows, "rows")
     count, width = rows.agg(F.count("*"), F.max(F.size("cells"))).first()
     chosen = [row.cells for row in rows.select("cells").orderBy(F.xxhash64("cells")).limit(REFERENCES).collect()]
-    directions = np.array([cells + [0] * (width - len(cells)) for cells in chosen], dtype=np.float64).reshape(-1, width or 0)
+    directions = np.zeros((len(chosen), width or 0))
+    for direction, cells in zip(directions, chosen, strict=True):
+        direction[: len(cells)] = cells
     directions = directions[directions.any(axis=1)]
     directions = directions / np.linalg.norm(directions, axis=1)[:, None]
 

@@ -25,7 +25,7 @@ from screenstats.llm.batches import bound_batches
 #: Words that a tag costs which never lies inside an article.
 COST = 10.0
 #: Share inside articles, and how many sightings it counts for, before any page is seen.
-PRIOR = {"words": 1.0, "linked words": 0.1}
+PRIOR = {"words": 1.0, "linked words": 0.1, "signs": 0.1}
 PRIOR_TAG = 0.98
 SIGHTINGS = 20
 #: Weighted kinds of tokens; rarer tags keep their prior weight.
@@ -69,6 +69,7 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)|'([^']*)|([^\s"'>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none""", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
+_TERM = re.compile(r"\w\S*")
 
 
 @dataclass
@@ -145,8 +146,10 @@ def parse(html: str) -> Page:
         if text and elements.aside < 0:
             text = unescape(text)
             page.blocks[-1].append(text)
-            if number := len(text.split()):
-                page.tokens.append(("linked words" if elements.number["a"] else "words", number, len(page.blocks) - 1))
+            number = len(_TERM.findall(text))
+            if number or not text.isspace():
+                kind = "linked words" if elements.number["a"] else "words" if number else "signs"
+                page.tokens.append((kind, number or 1, len(page.blocks) - 1))
 
     while found := _MARKUP.search(html, at):
         words(html[at : found.start()])

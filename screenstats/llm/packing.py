@@ -9,6 +9,8 @@ the remaining capacities.
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,8 +27,14 @@ from screenstats.session import IterationStore
 #: Pieces that one task packs together; more pieces make more such groups.
 GROUP = 20_000
 
-#: Encoded words that a worker remembers.
-REMEMBERED = 800_000
+#: Bytes of encoded words that a worker remembers, and of the longest word among them.
+REMEMBERED = 64 << 20
+LONGEST = 128
+#: What Python needs for an entry besides the word and its ids, each with its header.
+ENTRY = 200
+
+#: A full stop or comma that ends a word; signs are merged with each other and with accents, but never with letters or digits.
+_ENDS_WORD = re.compile(r"(?<=[a-z0-9ß-öø-ÿ])([.,])(?= |$)")
 
 
 class WordEncoder(dict):
@@ -34,7 +42,8 @@ class WordEncoder(dict):
 
     White space separates tokens in such a tokenizer, so each distinct word is
     encoded once and remembered: the dict maps words to ids as 32-bit integers
-    in bytes.
+    in bytes.  Memory is bounded by bytes: when half of it is used, words that
+    were not seen since the last time are forgotten.
     """
 
     def __init__(self, definition: str):
@@ -44,27 +53,35 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self[""] = b""
+        self.older: dict[str, bytes] = {}
+        self.size = 0
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        body = word[:-1]
-        if word.isascii() and word.isalpha():
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self._encoded(word)
+        size = len(word) + len(ids)
+        if size <= LONGEST:
+            self.size += size + ENTRY
+            if self.size > REMEMBERED // 2:
+                self.older, self.size = dict(self), 0
+                self.clear()
+            self[word] = ids
+        return ids
+
+    def _encoded(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha() and word.islower():
             # plain letters need no normalising or splitting, only the merges
-            tokens = self.tokenizer.model.tokenize(word) if word.islower() else ()
-            ids = np.array([t.id for t in tokens], dtype="<u4").tobytes() or self[word.lower()]
-        elif word[-1:] in (".", ",") and body.isascii() and body.isalpha():
-            ids = self[body] + self[word[-1]]  # letters and signs are never merged
+            ids = [token.id for token in self.tokenizer.model.tokenize(word)]
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        self[word] = ids
-        return ids
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
-        if text.isascii() and "<|" not in text:  # added tokens keep their case
-            text = text.lower()
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        if "<|" not in text:  # added tokens keep their case
+            text = text.encode().lower().decode()  # ASCII letters only
+        words = _ENDS_WORD.sub(r" \1", text.replace("\n", " ")).split(" ")
+        return b"".join(map(self.__getitem__, words))
 
 
 @lru_cache(maxsize=2)

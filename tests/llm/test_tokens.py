@@ -2,6 +2,7 @@
 
 import os
 import random
+import sys
 import zlib
 from collections import defaultdict
 
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from screenstats.llm import packing
 from screenstats.llm.bpe import BytePairEncoder, decode_ids, encode_texts
 from screenstats.llm.packing import OpenSequences, best_fit_decreasing, pack_documents
 from screenstats.llm.queries import packed_documents
@@ -37,6 +39,31 @@ def test_random_letters_equal_the_library():
         assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_remembered_words_are_bounded_by_bytes(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 1 << 20)
+    chance, library = random.Random(6), Tokenizer.from_file(WORDS)
+    with open(WORDS, encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    unspaced = ["".join(chance.choices("abcé日", k=2000)) for _ in range(100)]
+    texts = unspaced + [" ".join("".join(chance.choices("abcdeé.,", k=6)) for _ in range(1000)) for _ in range(20)]
+    for text in texts:
+        assert np.frombuffer(encoder.encode(text), dtype="<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    held = {**encoder, **encoder.older}
+    assert 1000 < len(held) < 20_000
+    assert sum(sys.getsizeof(word) + sys.getsizeof(ids) for word, ids in held.items()) < 1 << 20
+
+
+def test_letters_and_signs_of_packed_words_equal_the_library():
+    """Made-up texts of signs, accents, contractions and added tokens in any order."""
+    chance, library = random.Random(7), Tokenizer.from_file(WORDS)
+    with open(WORDS, encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    parts = "ab Abc É e\u0301 Σ ΑΣ . , .. ., 's ' 1 ² İ ı ſ K ß 日本 ெ _ 🎉 \u0301 <|endoftext|> <| |> <|EndOfText|>".split(" ")
+    for _ in range(5000):
+        text = "".join(chance.choice([*parts, " ", "  ", "\n", "\t", "\u2028"]) for _ in range(chance.randint(1, 9)))
+        assert np.frombuffer(encoder.encode(text), dtype="<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("length", [4096, 64])
 def test_packing_places_every_token_once(spark, length):
     rows, library = corpus(), Tokenizer.from_file(WORDS)
