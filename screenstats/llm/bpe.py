@@ -32,7 +32,7 @@ REMEMBERED = 400_000
 LONGEST = 32
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in a byte-level vocabulary file."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
@@ -48,7 +48,7 @@ class BytePairEncoder(dict):
     def __init__(self, definition: str):
         super().__init__()
         tokenizer = json.loads(definition)
-        vocabulary, letters = tokenizer["model"]["vocab"], _byte_letters()
+        vocabulary, letters = tokenizer["model"]["vocab"], byte_letters()
 
         def spell(token: str) -> bytes:
             return bytes(letters[c] for c in token)

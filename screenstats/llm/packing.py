@@ -22,19 +22,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenstats.llm.batches import whole_texts
+from screenstats.llm.bpe import byte_letters
 from screenstats.session import IterationStore
 
 #: Pieces that one task packs together; more pieces make more such groups.
 GROUP = 20_000
 
 #: Bytes of encoded words that a worker remembers, and of the longest word among them.
-REMEMBERED = 64 << 20
+REMEMBERED = 96 << 20
 LONGEST = 128
 #: What Python needs for an entry besides the word and its ids, each with its header.
 ENTRY = 200
 
 #: A full stop or comma that ends a word; signs are merged with each other and with accents, but never with letters or digits.
-_ENDS_WORD = re.compile(r"(?<=[a-z0-9ß-öø-ÿ])([.,])(?= |$)")
+_ENDS_WORD = re.compile(r"([.,])(?<=[a-z0-9ß-öø-ÿ].)(?= |$)")
+
+#: Words of plain letters, which need no normalising or splitting.
+_LETTERS = re.compile("[a-zÀ-ÖØ-öø-ÿ]+")
 
 
 class WordEncoder(dict):
@@ -53,6 +57,8 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        letter = {byte: letter for letter, byte in byte_letters().items()}
+        self.spelled = {at: "".join(letter[b] for b in chr(at).encode()) for at in range(0xDF, 0x100)}
         self.older: dict[str, bytes] = {}
         self.size = 0
 
@@ -70,9 +76,8 @@ class WordEncoder(dict):
         return ids
 
     def _encoded(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha() and word.islower():
-            # plain letters need no normalising or splitting, only the merges
-            ids = [token.id for token in self.tokenizer.model.tokenize(word)]
+        if _LETTERS.fullmatch(word):
+            ids = [token.id for token in self.tokenizer.model.tokenize(word.lower().translate(self.spelled))]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
