@@ -1,7 +1,7 @@
 """Column naming conventions of the catalog.
 
 Dumps use camelCase names (``titleType``); loaded tables use snake_case
-(``title_type``).  Both rules work on single names; the table-level renames in
+(``title_type``).  The catalog's own columns state both names in their table's spec; these rules serve any other table.  They work on single names; the table-level renames in
 :mod:`screenstats.functions.transforms` apply them to every column at once.
 """
 
@@ -11,9 +11,11 @@ from string import ascii_uppercase
 
 
 def snake_case(name: str) -> str:
-    """``titleType`` -> ``title_type``: an underscore before every non-initial
-    capital, then lower case (so ``titleID`` becomes ``title_i_d``)."""
-    return name[:1].lower() + "".join("_" * (c in ascii_uppercase) + c.lower() for c in name[1:])
+    """``titleType`` -> ``title_type``; every later capital begins a word, so ``titleID`` becomes ``title_i_d``."""
+    first, rest = name[:1], name[1:]
+    for capital in ascii_uppercase:
+        rest = rest.replace(capital, f"_{capital}")
+    return (first + rest).lower()
 
 
 def camel_case(name: str) -> str:

@@ -13,10 +13,13 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from screenstats.functions import transforms as tf
 from screenstats.plans import approx as ax
 from screenstats.plans import catalog as cat
+from screenstats.plans import documents as nested
+from screenstats.plans import publishing, refresh, similar
 from screenstats.plans import costars as cs
 from screenstats.plans import feed as fd
 from screenstats.plans import genres as gn
@@ -30,10 +33,13 @@ from screenstats.plans import search as srch
 from screenstats.plans import series as ser
 from screenstats.plans import title_dump as tdump
 from screenstats.plans.batch import report_batch
+from screenstats.plans.rating_history import apply_to_history
 from screenstats.plans.ratings_table import apply_rating_updates
+from screenstats.plans.title_match import match_titles
 from screenstats.session import run_dir
 from screenstats.sources import dump_lines as dl
 from screenstats.sinks import tsv as sinks
+from screenstats.sinks.releases import current_release, publish
 from screenstats.sources.feed import load_feed
 from screenstats.sources.schema import ALIASES, ALL_TABLES, CREDITS, CREW, EPISODES, PEOPLE, RATINGS, TITLES, TableSpec
 from screenstats.sources.tsv import load_table, read_dump, read_dump_parquet, scan_tsv
@@ -414,11 +420,47 @@ def title_word_frequency(spark: SparkSession, root: str, fmt: str = "parquet") -
 DEFAULT_SEARCH_PHRASE = "kafé"
 
 
-def title_search(spark: SparkSession, root: str, fmt: str = "parquet", phrase: str = DEFAULT_SEARCH_PHRASE) -> DataFrame:
+def title_search(
+    spark: SparkSession, root: str, fmt: str = "parquet", phrase: str = DEFAULT_SEARCH_PHRASE, keys_path: str | None = None
+) -> DataFrame:
     """Titles whose normalised primary title or any normalised alias title contains the normalised
-    ``phrase``."""
+    ``phrase``.  ``keys_path`` names a table that :func:`title_search_keys` wrote; without one, it is
+    written first."""
+    keys = spark.read.parquet(keys_path) if keys_path else title_search_keys(spark, root, fmt)
+    return srch.title_search(catalog(spark, root, fmt).titles, keys, phrase)
+
+
+def title_search_keys(spark: SparkSession, root: str, fmt: str = "parquet", keys_path: str | None = None) -> DataFrame:
+    """Write and return the normalised text of every primary and alias title, for phrase searches."""
+    c = catalog(spark, root, fmt)
+    return write_table(srch.title_search_keys(c.titles, c.aliases), keys_path or run_dir(spark, "title-search-keys"))
+
+
+def match_title_list(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Match a delivered list of titles to title ids: the original titles and years of accepted dump lines."""
+    accepted = dl.accepted_rows(dl.check_lines(dump_lines(spark, root)))
+    names = F.col("original_title").alias("listed_title"), F.col("start_year").alias("listed_year")
+    c = catalog(spark, root, fmt)
+    return match_titles(accepted.select("file_name", "line_number", *names), c.titles, c.aliases, c.ratings)
+
+
+def similar_movies(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """The ten most similar other movies of every movie, by shared people and genres."""
     c = catalog(spark, root, fmt)
-    return srch.title_search(c.titles, c.aliases, phrase)
+    return similar.similar_movies(c.titles, c.credits)
+
+
+def title_documents(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Write one nested document per title as JSON, one per line, and return them."""
+    documents = nested.title_documents(catalog(spark, root, fmt))
+    path = run_dir(spark, "title-documents")
+    documents.write.option("ignoreNullFields", False).json(path)
+    return spark.read.schema(documents.schema).json(path)
+
+
+def publish_catalog(spark: SparkSession, root: str, fmt: str = "parquet", table_path: str | None = None) -> DataFrame:
+    """Publish the seven tables as one consistent release and return what was removed from each."""
+    return publishing.publish_catalog(spark, catalog(spark, root, fmt), table_path or run_dir(spark, "catalog"))
 
 
 # -- data quality ----------------------------------------------------------------
@@ -491,6 +533,12 @@ def merge_rating_updates(spark: SparkSession, root: str, fmt: str = "parquet", t
     return apply_rating_updates(spark, target, feed(spark, root, fmt), initial=initial)
 
 
+def rating_history(spark: SparkSession, root: str, fmt: str = "parquet", table_path: str | None = None) -> DataFrame:
+    """Every title's rating and vote count as validity intervals.  The feed is added to the history
+    stored at ``table_path``; without one, a new history is started below the shared folder."""
+    return apply_to_history(spark, table_path or run_dir(spark, "rating-history"), feed(spark, root, fmt))
+
+
 # -- delivered title dumps ---------------------------------------------------------
 
 
@@ -516,14 +564,29 @@ def validate_title_dump(spark: SparkSession, root: str) -> DataFrame:
     return write_table(dl.rejected_lines(checked), f"{out}/quarantine")
 
 
-def upsert_title_dump(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
-    """Quarantine rejected dump lines and write the titles table with the
-    dump's valid rows upserted; returns the merged table."""
+def upsert_title_dump(spark: SparkSession, root: str, fmt: str = "parquet", table_path: str | None = None) -> DataFrame:
+    """Upsert the dump's valid rows into the titles table at ``table_path`` and quarantine the
+    rejected lines; returns the merged table.  A table without releases starts from the loaded
+    titles; without ``table_path`` a new one is started below the shared folder."""
     lines = dump_lines(spark, root)
-    out = run_dir(spark, "dump-upserted")
-    write_table(dl.rejected_lines(dl.check_lines(lines)), f"{out}/quarantine")
-    merged = tdump.upsert_title_dump(catalog(spark, root, fmt).titles, lines)
-    return write_table(merged, f"{out}/titles")
+    target = table_path or run_dir(spark, "titles")
+    current = current_release(spark, target)
+    titles = spark.read.parquet(f"{current}/titles") if current else catalog(spark, root, fmt).titles
+    rejected = dl.rejected_lines(dl.check_lines(lines))
+    release = publish(spark, target, {"titles": tdump.upsert_title_dump(titles, lines), "quarantine": rejected})
+    return spark.read.parquet(f"{release}/titles")
+
+
+def refresh_report(
+    spark: SparkSession, root: str, fmt: str = "parquet", out: str | None = None, as_of_year: int | None = None
+) -> DataFrame:
+    """Apply the delivered dump and rating feed, run the report again and count how much each answer
+    changed.  The new reports go to ``out``, by default below the shared folder."""
+    before = catalog(spark, root, fmt)
+    titles = upsert_title_dump(spark, root, fmt).drop("source")
+    ratings = merge_rating_updates(spark, root, fmt).drop("updated_at")
+    after = before.replace(titles=titles, ratings=ratings)
+    return refresh.refresh_report(spark, before, after, out or run_dir(spark, "reports"), as_of_year=as_of_year)
 
 
 def title_dump_changes(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:

@@ -1,7 +1,7 @@
 """The catalog report: load, clean, answer the twenty questions, export.
 
-The cleaned tables are persisted once and shared by all questions (memory
-first, then local disk; a lost block is recomputed from the dumps).  Each
+The columns of cleaned tables that several questions use are persisted once and
+shared (memory first, then local disk; a lost block is recomputed from the dumps).  Each
 answer is exported in its own order as one ``task.N.tsv`` file, and a
 manifest of report names and row counts is returned.
 """
@@ -49,19 +49,26 @@ def answers(catalog: Catalog, as_of_year: int | None = None) -> list[tuple[str,
     return [(f"task.{i}", fn(catalog, as_of_year)) for i, (_, fn) in enumerate(QUESTIONS, start=1)]
 
 
+def export_answers(catalog: Catalog, out: str, as_of_year: int | None = None) -> dict[str, DataFrame]:
+    """Export every answer on a cleaned catalog into ``out``; the answers stay persisted, by report name."""
+    found = {}
+    for name, answer in answers(catalog, as_of_year):
+        found[name] = answer.persist(StorageLevel.MEMORY_AND_DISK)
+        export_report(found[name], out, name)
+    return found
+
+
 def report_batch(
-    spark: SparkSession, root: str, out: str, *, fmt: str = "tsv", as_of_year: int | None = None
+    spark: SparkSession, root: str, out: str, *, fmt: str = "tsv", as_of_year: int | None = None, unquoted: bool = False
 ) -> DataFrame:
     """Run the whole report over the dumps below ``root`` into folder ``out``.
 
     Returns the manifest: one row per report with its row count."""
-    catalog = persist_catalog(clean_catalog(load_catalog(spark, root, fmt=fmt)))
-    manifest = []
+    catalog = persist_catalog(clean_catalog(load_catalog(spark, root, fmt=fmt, unquoted=unquoted)))
     try:
-        for name, answer in answers(catalog, as_of_year):
-            answer = answer.persist(StorageLevel.MEMORY_AND_DISK)
+        manifest = []
+        for name, answer in export_answers(catalog, out, as_of_year).items():
             manifest.append((name, answer.count()))
-            export_report(answer, out, name)
             answer.unpersist()
     finally:
         release_catalog(catalog)

@@ -80,17 +80,19 @@ def table_path(root: str, spec: TableSpec, fmt: str, spark: SparkSession | None
     return path
 
 
-def load_catalog(spark: SparkSession, root: str, *, fmt: str = "tsv") -> Catalog:
-    """Load all seven tables found below ``root``; nothing is read yet."""
+def load_catalog(spark: SparkSession, root: str, *, fmt: str = "tsv", unquoted: bool = False) -> Catalog:
+    """Load all seven tables found below ``root``; nothing is read yet.
+
+    With ``unquoted``, double quotes in TSV dumps are ordinary characters."""
     return Catalog(
         **{
-            attr: (lambda spec=spec: load_table(spark, spec, table_path(root, spec, fmt, spark), fmt=fmt))
+            attr: (lambda spec=spec: load_table(spark, spec, table_path(root, spec, fmt, spark), fmt=fmt, unquoted=unquoted))
             for attr, spec in _SPECS.items()
         }
     )
 
 
-def convert_dumps(spark: SparkSession, dump_root: str, out_root: str) -> dict[str, str]:
+def convert_dumps(spark: SparkSession, dump_root: str, out_root: str, *, unquoted: bool = False) -> dict[str, str]:
     """Write Parquet copies of the seven dumps below ``dump_root`` (dump form:
     the dumps' columns and types) into ``out_root``, where every job can read
     them with ``fmt="parquet"``: filters and column pruning then reach the
@@ -101,7 +103,7 @@ def convert_dumps(spark: SparkSession, dump_root: str, out_root: str) -> dict[st
     for spec in _SPECS.values():
         target = table_path(out_root, spec, "parquet")
         source = table_path(dump_root, spec, "tsv", spark)
-        rows = read_dump(spark, spec, source)
+        rows = read_dump(spark, spec, source, unquoted=unquoted)
         if source.endswith(".gz"):
             rows = rows.repartition(spark.sparkContext.defaultParallelism)
         rows.write.mode("errorifexists").parquet(target)
@@ -135,9 +137,26 @@ def clean_catalog(catalog: Catalog) -> Catalog:
     )
 
 
+#: Tables that several report questions read, with the columns that they use.
+SHARED = {
+    "titles": ("tconst", "title_type", "primary_title", "is_adult", "start_year", "end_year", "runtime_minutes", "genres"),
+    "ratings": ("tconst", "average_rating", "num_votes"),
+    "people": ("nconst", "primary_name", "birth_year"),
+    "credits": ("tconst", "nconst", "category"),
+    "episodes": ("tconst", "parent_tconst", "season_number"),
+    "aliases": ("title_id", "region"),
+}
+
+
 def persist_catalog(catalog: Catalog) -> Catalog:
-    """Keep every table for reuse across several questions (memory, then disk)."""
-    return catalog.map(lambda df: df.persist(StorageLevel.MEMORY_AND_DISK))
+    """Keep what several questions share (memory, then disk): the columns in SHARED.
+
+    A table that one question reads alone is left to its own scan."""
+
+    def keep(name: str, columns: tuple[str, ...]):
+        return lambda: getattr(catalog, name).select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+
+    return catalog.replace(**{name: keep(name, columns) for name, columns in SHARED.items()})
 
 
 def release_catalog(catalog: Catalog) -> None:

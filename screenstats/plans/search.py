@@ -22,31 +22,29 @@ def title_word_frequency(titles: DataFrame, *, k: int = 100) -> DataFrame:
     )
 
 
-def title_search(titles: DataFrame, aliases: DataFrame, phrase: str) -> DataFrame:
+def title_search_keys(titles: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The normalised text of every primary and alias title, once per title.
+
+    ``is_primary`` tells whether the primary title has the key, and
+    ``alias_rows`` how many alias rows do.  Equal texts of a title are counted
+    before they are normalised.
+    """
+    primary = titles.select("tconst", F.col("primary_title").alias("text"), F.lit(True).alias("is_primary"), F.lit(0).alias("alias_rows"))
+    other = aliases.select(F.col("title_id").alias("tconst"), F.col("title").alias("text"), F.lit(False).alias("is_primary"), F.lit(1).alias("alias_rows"))
+
+    def counted(rows: DataFrame, text: str) -> DataFrame:
+        return rows.groupBy("tconst", text).agg(F.max("is_primary").alias("is_primary"), F.sum("alias_rows").alias("alias_rows"))
+
+    texts = counted(primary.unionByName(other).where("text is not null"), "text")
+    return counted(texts.withColumn("text_key", normalised("text")), "text_key")
+
+
+def title_search(titles: DataFrame, keys: DataFrame, phrase: str) -> DataFrame:
     """Titles whose normalised primary title or any normalised alias title
-    contains the normalised ``phrase``."""
+    contains the normalised ``phrase``, found in the stored ``keys``."""
     needle = normalise(phrase)
     if not needle:
         raise ValueError("the search phrase is empty after normalising")
-    alias_hits = (
-        aliases.select(F.col("title_id").alias("tconst"), "title")
-        .filter(F.col("title").isNotNull())
-        .filter(F.contains(normalised("title"), F.lit(needle)))
-        .groupBy("tconst")
-        .agg(F.count(F.lit(1)).alias("matching_aliases"))
-    )
-    with_primary = titles.select(
-        "tconst",
-        "primary_title",
-        F.coalesce(F.contains(normalised("primary_title"), F.lit(needle)), F.lit(False)).alias("via_primary"),
-    )
-    return (
-        with_primary.join(alias_hits, "tconst", "left")
-        .select(
-            "tconst",
-            "primary_title",
-            "via_primary",
-            F.coalesce("matching_aliases", F.lit(0).cast("long")).alias("matching_aliases"),
-        )
-        .filter(F.col("via_primary") | (F.col("matching_aliases") > 0))
-    )
+    hits = keys.where(F.contains("text_key", F.lit(needle))).groupBy("tconst")
+    hits = hits.agg(F.max("is_primary").alias("via_primary"), F.sum("alias_rows").alias("matching_aliases"))
+    return titles.select("tconst", "primary_title").join(hits, "tconst")

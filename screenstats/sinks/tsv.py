@@ -38,7 +38,7 @@ def write_tsv(df: DataFrame, path: str) -> None:
 
 def encode(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Loaded form to dump form for the columns ``df`` has."""
-    out = tf.camel_case_columns(df)
+    out = df.withColumnsRenamed({loaded: dumped for dumped, loaded, _ in spec.columns})
     present = set(out.columns)
     lists = [c for c in spec.columns_of(LIST) if c in present]
     flags = [c for c in spec.columns_of(FLAG) if c in present]

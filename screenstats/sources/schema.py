@@ -1,7 +1,7 @@
 """Declarative specs of the seven catalog tables.
 
-Each spec lists the dump's columns in file order with a kind.  Both forms of a
-table follow from it:
+Each spec lists the columns in file order, with their names in both forms and a
+kind.  Both forms of a table follow from it:
 
 * the dump form: camelCase names, lists as comma-joined STRING, flags as INT;
 * the loaded form: snake_case names, lists as ARRAY<STRING>, flags as BOOLEAN.
@@ -13,8 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
-from screenstats.functions.naming import snake_case
-
 TEXT = "text"
 INT = "int"
 FLOAT = "float"
@@ -43,32 +41,32 @@ class TableSpec:
 
     name: str
     dump_file: str
-    columns: tuple[tuple[str, str], ...]
+    columns: tuple[tuple[str, str, str], ...]
     key: tuple[str, ...]
 
     @property
     def dump_names(self) -> list[str]:
-        return [c for c, _ in self.columns]
+        return [dumped for dumped, _, _ in self.columns]
 
     @property
     def loaded_names(self) -> list[str]:
-        return [snake_case(c) for c, _ in self.columns]
+        return [loaded for _, loaded, _ in self.columns]
 
     def kind(self, dump_name: str) -> str:
-        return dict(self.columns)[dump_name]
+        return next(kind for dumped, _, kind in self.columns if dumped == dump_name)
 
     def columns_of(self, kind: str) -> list[str]:
-        return [c for c, k in self.columns if k == kind]
+        return [dumped for dumped, _, k in self.columns if k == kind]
 
     def dump_schema(self) -> T.StructType:
         """Schema of the dump file; the key columns are declared non-nullable."""
         return T.StructType(
-            [T.StructField(c, _DUMP_TYPES[k], c not in self.key) for c, k in self.columns]
+            [T.StructField(c, _DUMP_TYPES[k], c not in self.key) for c, _, k in self.columns]
         )
 
     def loaded_schema(self) -> T.StructType:
         return T.StructType(
-            [T.StructField(snake_case(c), _LOADED_TYPES[k], True) for c, k in self.columns]
+            [T.StructField(loaded, _LOADED_TYPES[k], True) for _, loaded, k in self.columns]
         )
 
 
@@ -76,34 +74,38 @@ TITLES = TableSpec(
     "title_basics",
     "title.basics.tsv",
     (
-        ("tconst", TEXT),
-        ("titleType", TEXT),
-        ("primaryTitle", TEXT),
-        ("originalTitle", TEXT),
-        ("isAdult", FLAG),
-        ("startYear", INT),
-        ("endYear", INT),
-        ("runtimeMinutes", INT),
-        ("genres", LIST),
+        ("tconst", "tconst", TEXT),
+        ("titleType", "title_type", TEXT),
+        ("primaryTitle", "primary_title", TEXT),
+        ("originalTitle", "original_title", TEXT),
+        ("isAdult", "is_adult", FLAG),
+        ("startYear", "start_year", INT),
+        ("endYear", "end_year", INT),
+        ("runtimeMinutes", "runtime_minutes", INT),
+        ("genres", "genres", LIST),
     ),
     ("tconst",),
 )
 RATINGS = TableSpec(
     "title_ratings",
     "title.ratings.tsv",
-    (("tconst", TEXT), ("averageRating", FLOAT), ("numVotes", INT)),
+    (
+        ("tconst", "tconst", TEXT),
+        ("averageRating", "average_rating", FLOAT),
+        ("numVotes", "num_votes", INT),
+    ),
     ("tconst",),
 )
 PEOPLE = TableSpec(
     "name_basics",
     "name.basics.tsv",
     (
-        ("nconst", TEXT),
-        ("primaryName", TEXT),
-        ("birthYear", INT),
-        ("deathYear", INT),
-        ("primaryProfession", LIST),
-        ("knownForTitles", LIST),
+        ("nconst", "nconst", TEXT),
+        ("primaryName", "primary_name", TEXT),
+        ("birthYear", "birth_year", INT),
+        ("deathYear", "death_year", INT),
+        ("primaryProfession", "primary_profession", LIST),
+        ("knownForTitles", "known_for_titles", LIST),
     ),
     ("nconst",),
 )
@@ -111,39 +113,48 @@ CREDITS = TableSpec(
     "title_principals",
     "title.principals.tsv",
     (
-        ("tconst", TEXT),
-        ("ordering", INT),
-        ("nconst", TEXT),
-        ("category", TEXT),
-        ("job", TEXT),
-        ("characters", TEXT),
+        ("tconst", "tconst", TEXT),
+        ("ordering", "ordering", INT),
+        ("nconst", "nconst", TEXT),
+        ("category", "category", TEXT),
+        ("job", "job", TEXT),
+        ("characters", "characters", TEXT),
     ),
     ("tconst", "ordering", "nconst"),
 )
 CREW = TableSpec(
     "title_crew",
     "title.crew.tsv",
-    (("tconst", TEXT), ("directors", LIST), ("writers", LIST)),
+    (
+        ("tconst", "tconst", TEXT),
+        ("directors", "directors", LIST),
+        ("writers", "writers", LIST),
+    ),
     ("tconst",),
 )
 EPISODES = TableSpec(
     "title_episode",
     "title.episode.tsv",
-    (("tconst", TEXT), ("parentTconst", TEXT), ("seasonNumber", INT), ("episodeNumber", INT)),
+    (
+        ("tconst", "tconst", TEXT),
+        ("parentTconst", "parent_tconst", TEXT),
+        ("seasonNumber", "season_number", INT),
+        ("episodeNumber", "episode_number", INT),
+    ),
     ("tconst", "parentTconst"),
 )
 ALIASES = TableSpec(
     "title_akas",
     "title.akas.tsv",
     (
-        ("titleId", TEXT),
-        ("ordering", INT),
-        ("title", TEXT),
-        ("region", TEXT),
-        ("language", TEXT),
-        ("types", LIST),
-        ("attributes", LIST),
-        ("isOriginalTitle", FLAG),
+        ("titleId", "title_id", TEXT),
+        ("ordering", "ordering", INT),
+        ("title", "title", TEXT),
+        ("region", "region", TEXT),
+        ("language", "language", TEXT),
+        ("types", "types", LIST),
+        ("attributes", "attributes", LIST),
+        ("isOriginalTitle", "is_original_title", FLAG),
     ),
     ("titleId", "ordering"),
 )

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from screenstats.functions.naming import snake_case
 from screenstats.functions.transforms import LIST_SEPARATOR
 from screenstats.sources.schema import (
     ALIASES,
@@ -60,13 +59,13 @@ def read_dump_parquet(spark: SparkSession, spec: TableSpec, path: str) -> DataFr
     )
 
 
-def _loaded_column(name: str, kind: str, dump_type: T.DataType):
+def _loaded_column(name: str, loaded: str, kind: str, dump_type: T.DataType):
     col = F.col(name).cast(dump_type)
     if kind == LIST:
         col = F.split(col, LIST_SEPARATOR, -1)
     elif kind == FLAG:
         col = col.cast("boolean")
-    return col.alias(snake_case(name))
+    return col.alias(loaded)
 
 
 def normalise(dump: DataFrame, spec: TableSpec) -> DataFrame:
@@ -75,14 +74,16 @@ def normalise(dump: DataFrame, spec: TableSpec) -> DataFrame:
     Equivalent to :func:`split_lists`, :func:`decode_flags` and
     :func:`snake_case_columns` in turn."""
     types = {f.name: f.dataType for f in spec.dump_schema().fields}
-    return dump.select(*[_loaded_column(c, k, types[c]) for c, k in spec.columns])
+    return dump.select(*[_loaded_column(*column, types[column[0]]) for column in spec.columns])
 
 
-def load_table(spark: SparkSession, spec: TableSpec, path: str, *, fmt: str = "tsv") -> DataFrame:
+def load_table(
+    spark: SparkSession, spec: TableSpec, path: str, *, fmt: str = "tsv", unquoted: bool = False
+) -> DataFrame:
     """Read one table in dump form (``fmt`` ``tsv`` or ``parquet``) and return
-    its loaded form."""
+    its loaded form.  With ``unquoted``, double quotes in a TSV dump are ordinary characters."""
     if fmt == "tsv":
-        dump = read_dump(spark, spec, path)
+        dump = read_dump(spark, spec, path, unquoted=unquoted)
     elif fmt == "parquet":
         dump = spark.read.parquet(path)
     else:
@@ -90,36 +91,36 @@ def load_table(spark: SparkSession, spec: TableSpec, path: str, *, fmt: str = "t
     return normalise(dump, spec)
 
 
-def load_titles(spark: SparkSession, path: str, *, fmt: str = "tsv") -> DataFrame:
+def load_titles(spark: SparkSession, path: str, **how) -> DataFrame:
     """Titles: genre arrays, a boolean adult flag, snake_case names."""
-    return load_table(spark, TITLES, path, fmt=fmt)
+    return load_table(spark, TITLES, path, **how)
 
 
-def load_ratings(spark: SparkSession, path: str, *, fmt: str = "tsv") -> DataFrame:
+def load_ratings(spark: SparkSession, path: str, **how) -> DataFrame:
     """Ratings: single-precision rating and vote count, snake_case names."""
-    return load_table(spark, RATINGS, path, fmt=fmt)
+    return load_table(spark, RATINGS, path, **how)
 
 
-def load_people(spark: SparkSession, path: str, *, fmt: str = "tsv") -> DataFrame:
+def load_people(spark: SparkSession, path: str, **how) -> DataFrame:
     """People: profession and known-for lists split into arrays."""
-    return load_table(spark, PEOPLE, path, fmt=fmt)
+    return load_table(spark, PEOPLE, path, **how)
 
 
-def load_credits(spark: SparkSession, path: str, *, fmt: str = "tsv") -> DataFrame:
+def load_credits(spark: SparkSession, path: str, **how) -> DataFrame:
     """Principal credits; ``characters`` stays unparsed text."""
-    return load_table(spark, CREDITS, path, fmt=fmt)
+    return load_table(spark, CREDITS, path, **how)
 
 
-def load_crew(spark: SparkSession, path: str, *, fmt: str = "tsv") -> DataFrame:
+def load_crew(spark: SparkSession, path: str, **how) -> DataFrame:
     """Crew: director and writer id arrays."""
-    return load_table(spark, CREW, path, fmt=fmt)
+    return load_table(spark, CREW, path, **how)
 
 
-def load_episodes(spark: SparkSession, path: str, *, fmt: str = "tsv") -> DataFrame:
+def load_episodes(spark: SparkSession, path: str, **how) -> DataFrame:
     """Episodes: parent series, season and episode numbers."""
-    return load_table(spark, EPISODES, path, fmt=fmt)
+    return load_table(spark, EPISODES, path, **how)
 
 
-def load_aliases(spark: SparkSession, path: str, *, fmt: str = "tsv") -> DataFrame:
+def load_aliases(spark: SparkSession, path: str, **how) -> DataFrame:
     """Regional aliases: type and attribute arrays, boolean original-title flag."""
-    return load_table(spark, ALIASES, path, fmt=fmt)
+    return load_table(spark, ALIASES, path, **how)
