@@ -114,11 +114,11 @@ def _cut(window: int):
         for batch in batches:
             for at, stop in hashing.text_slices(batch.column(1)):
                 texts = batch.column(1)[at:stop]
-                copied = batch.column(2)[at:stop].to_pylist()
                 lists = batch.column(3)[at:stop]
                 data, places = hashing.text_bytes(texts)
                 begins, _, offsets = hashing.word_spans(data, places)
                 counts = np.diff(offsets)
+                copied = [c and n >= window for c, n in zip(batch.column(2)[at:stop].to_pylist(), counts, strict=True)]
                 removed, kept = [None] * len(texts), texts.to_pylist()
                 touched = [i for i, r in enumerate(lists) if copied[i] or r.is_valid]
                 if touched:
@@ -179,8 +179,10 @@ def cut_repeated_passages(docs: DataFrame, window: int = 50, carry: Column | Non
     whole = ["whole_a", "whole_b", "n_words"]
     first = outline.groupBy(*whole).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     first = store.save(first.where("first < last").drop("last"), "first")
-    copies = outline.join(first, whole).where("first < doc_id").select("doc_id", F.lit(True).alias("copied"))
-    copies = store.save(copies.distinct(), "copies")
+    # a document of several rows is only copied whole if each of them is
+    copied = F.every(F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False))).alias("copied")
+    copies = outline.join(first, whole, "left").groupBy("doc_id").agg(copied).where("copied")
+    copies = store.save(copies, "copies")
 
     anchors = outline.join(copies, "doc_id", "left_anti").select("doc_id", F.explode("anchors").alias("anchor"))
     anchors = store.save(anchors, "anchors")

@@ -14,7 +14,7 @@ from screenstats.llm.exact_duplicates import BLOCK_BYTES, exact_duplicates
 from screenstats.llm.hashing import word_hashes
 from screenstats.llm.near_duplicates import near_duplicates
 from screenstats.llm.repeated_passages import _anchors, cut_repeated_passages
-from tests.llm.rows import corpus, documents
+from tests.llm.rows import corpus, documents, words
 
 SPACE = r"[\x20\x09-\x0D]"
 
@@ -106,6 +106,15 @@ def test_repeated_passages_match_brute_force(spark):
             assert row.text == dict(rows)[row.doc_id]
 
 
+def test_rows_of_one_document_lose_only_their_own_copies(spark):
+    one, two = (" ".join(words(i, 100)) for i in (1, 2))
+    rows = [(1, one), (5, one), (5, two), (5, "a short row"), (7, one), (7, "another short row")]
+    found = cut_repeated_passages(documents(spark, rows)).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed) for r in found) == [
+        (1, 100, 0), (5, 3, 0), (5, 100, 0), (5, 100, 100), (7, 3, 0), (7, 100, 100),
+    ]
+
+
 @pytest.mark.parametrize("operator", [near_duplicates, exact_duplicates, cut_repeated_passages])
 def test_empty_tables_and_missing_ids(spark, operator):
     assert operator(documents(spark, [])).count() == 0
