@@ -102,6 +102,8 @@ def _suspect_runs(window: int):
 def _intervals(hashes: np.ndarray, repeated: np.ndarray, window: int) -> np.ndarray:
     """Maximal word intervals covered by runs whose hash is in ``repeated``, as rows of start and end."""
     starts = np.flatnonzero(np.isin(hashes, repeated))
+    if not len(starts):  # another row of the document has them
+        return np.zeros((0, 2), dtype=np.int64)
     apart = np.flatnonzero(np.diff(starts) > window)
     return np.stack((starts[np.concatenate(([0], apart + 1))], starts[np.concatenate((apart, [len(starts) - 1]))] + window), 1)
 

@@ -49,8 +49,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _matrix(width: int, cells: bytes) -> np.ndarray:
-    return np.frombuffer(cells, dtype=np.int64).reshape(-1, width) if width else np.zeros((0, 0), np.int64)
+def _matrix(rows: int, width: int, cells: bytes) -> np.ndarray:
+    return np.frombuffer(cells, dtype=np.int64).reshape(rows, width)
 
 
 def _product(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -65,7 +65,7 @@ def _product(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 
 def _slices(row: dict) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Ids of a block pair and the scores of every query and vector, slice by slice."""
-    queries, vectors = (_matrix(row[f"{x}_width"], row[f"{x}_cells"]) for x in "qv")
+    queries, vectors = (_matrix(len(row[f"{x}_ids"]), row[f"{x}_width"], row[f"{x}_cells"]) for x in "qv")
     width = min(queries.shape[1], vectors.shape[1])
     edges = np.linspace(0, width, SLICES + 1).astype(int)
     scores = [_product(queries[:, a:b], vectors[:, a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)]

@@ -36,6 +36,15 @@ def test_fewer_candidates_than_asked(spark):
     assert top_products(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_vectors_without_components_score_nothing(spark):
+    table = spark.createDataFrame([(i, []) for i in range(4)], "vec_id long, cells array<long>").withColumn("rank", F.lit("x"))
+    found = [tuple(r) for r in top_products(table, F.col("vec_id") == 0).orderBy("rank").collect()]
+    assert found == [(0, 1, 1, 0), (0, 2, 2, 0), (0, 3, 3, 0)]
+    mixed = spark.createDataFrame([(0, [2]), (1, []), (2, [-1]), (2, [-1])], "vec_id long, cells array<long>")
+    found = [tuple(r) for r in top_products(mixed, F.col("vec_id") == 0).orderBy("rank").collect()]
+    assert found == [(0, 1, 1, 0), (0, 2, 2, -2), (0, 3, 2, -2)]
+
+
 def test_archives_hold_every_payload(spark, monkeypatch):
     pages = [(1, "http://a/ b", "same"), (2, None, "same"), (5, "", "same"), (3, "u", None), (4, "u", ""), (-7, "u", "ü" * 9)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("refers_to", F.lit("x"))
