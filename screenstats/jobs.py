@@ -33,6 +33,8 @@ from screenstats.plans import search as srch
 from screenstats.plans import series as ser
 from screenstats.plans import title_dump as tdump
 from screenstats.plans.batch import report_batch
+from screenstats.plans import duplicates as dup
+from screenstats.plans import chart, characters, forecast
 from screenstats.plans.rating_history import apply_to_history
 from screenstats.plans.ratings_table import apply_rating_updates
 from screenstats.plans.title_match import match_titles
@@ -367,6 +369,20 @@ def people_namesakes(spark: SparkSession, root: str, fmt: str = "parquet") -> Da
     return ppl.people_namesakes(catalog(spark, root, fmt).people)
 
 
+def merge_duplicate_people(spark: SparkSession, root: str, fmt: str = "parquet", table_path: str | None = None) -> DataFrame:
+    """Merge people entered more than once, write people, credits, crew and the replaced ids as one
+    release, and return the merged people."""
+    c = catalog(spark, root, fmt)
+    release = dup.merge_duplicate_people(spark, c.people, c.credits, c.crew, table_path or run_dir(spark, "merged-people"))
+    return spark.read.parquet(f"{release}/people")
+
+
+def character_portrayals(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Per character named in the credits: people who played it, titles, first and last year."""
+    c = catalog(spark, root, fmt)
+    return characters.character_portrayals(c.credits, c.titles)
+
+
 # -- series ----------------------------------------------------------------------
 
 
@@ -450,6 +466,13 @@ def similar_movies(spark: SparkSession, root: str, fmt: str = "parquet") -> Data
     return similar.similar_movies(c.titles, c.credits)
 
 
+def duplicate_movies(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Pairs of movies that were probably entered twice: similar names, about the same year and
+    shared people."""
+    c = catalog(spark, root, fmt)
+    return dup.duplicate_movies(c.titles, c.aliases, c.credits)
+
+
 def title_documents(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """Write one nested document per title as JSON, one per line, and return them."""
     documents = nested.title_documents(catalog(spark, root, fmt))
@@ -539,6 +562,17 @@ def rating_history(spark: SparkSession, root: str, fmt: str = "parquet", table_p
     return apply_to_history(spark, table_path or run_dir(spark, "rating-history"), feed(spark, root, fmt))
 
 
+def daily_movie_chart(spark: SparkSession, root: str, fmt: str = "parquet", m: int = 25000) -> DataFrame:
+    """Write and return the chart of the best movies at the end of every day of the feed."""
+    c = catalog(spark, root, fmt)
+    return write_table(chart.daily_movie_chart(c.titles, c.ratings, feed(spark, root, fmt), m=m), run_dir(spark, "movie-charts"))
+
+
+def vote_forecast(spark: SparkSession, root: str, fmt: str = "parquet", days: int = 30) -> DataFrame:
+    """Each title's latest votes and those expected ``days`` after the feed's end."""
+    return forecast.vote_forecast(feed(spark, root, fmt), days=days)
+
+
 # -- delivered title dumps ---------------------------------------------------------
 
 
