@@ -17,8 +17,7 @@ from tests.llm.rows import ODD, documents
 
 
 @pytest.mark.parametrize("largest", [3, 10**6, 10**8])
-def test_top_products_with_ties(spark, monkeypatch, largest):
-    monkeypatch.setattr(search, "BLOCK", 16)
+def test_top_products_with_ties(spark, largest):
     chance = random.Random(largest)
     rows = [(i, [chance.randint(-largest, largest) for _ in range(5)]) for i in range(90)]
     odd = [(None, [1] * 5), (200, None), (201, [1, None, 1, 1, 1])]
@@ -45,6 +44,30 @@ def test_vectors_without_components_score_nothing(spark):
     assert found == [(0, 1, 1, 0), (0, 2, 2, -2), (0, 3, 2, -2)]
 
 
+def test_repeated_queries_ask_once(spark):
+    table = spark.createDataFrame([(0, [3]), (0, [2]), (0, [2]), (1, [5]), (2, [-1])], "vec_id long, cells array<long>")
+    found = [tuple(r) for r in top_products(table, F.col("vec_id") == 0).orderBy("rank").collect()]
+    assert found == [(0, 1, 1, 10), (0, 2, 2, -2)]
+
+
+def test_cutoffs_save_products(monkeypatch):
+    """Pairs that reach the cutoff are exact, and vectors too short for it are never multiplied."""
+    chance = np.random.default_rng(5)
+    queries = chance.integers(-50, 50, (30, 8))
+    vectors = chance.integers(-50, 50, (2000, 8)) // chance.integers(1, 40, (2000, 1))
+    vectors[::3, 4:] = 0  # too short in one slice, but not as a whole
+    scores = queries @ vectors.T
+    cutoffs = np.sort(scores, axis=1)[:, -20]
+    multiplied = []
+    monkeypatch.setattr(search, "products", lambda a, b: multiplied.append(len(a) * b.size) or a @ b.T)
+    at, found, total = search.reaching(queries, vectors, cutoffs)
+    assert set(zip(at, found, strict=True)) == set(zip(*np.nonzero(scores >= cutoffs[:, None]), strict=True))
+    assert (total == scores[at, found]).all()
+    assert sum(multiplied) < 0.3 * len(queries) * vectors.size
+    everything = search.reaching(queries, vectors, np.full(30, -(1 << 60)))
+    assert len(everything[0]) == scores.size
+
+
 def test_archives_hold_every_payload(spark, monkeypatch):
     pages = [(1, "http://a/ b", "same"), (2, None, "same"), (5, "", "same"), (3, "u", None), (4, "u", ""), (-7, "u", "ü" * 9)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("refers_to", F.lit("x"))
