@@ -16,8 +16,15 @@ from pyspark.sql import functions as F
 
 from screenstats.session import IterationStore
 
+#: SPDX identifiers, as in lines like "SPDX-License-Identifier: Apache-2.0".
+IDENTIFIERS = (
+    "0BSD", "AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0",
+    "EPL-2.0", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0", "Unlicense", "Zlib",
+)
+
 #: Label, template and, if it is shorter than the template, its mandatory phrase.
 TEMPLATES = (
+    # names
     ("mit", "mit license", None),
     ("apache", "apache license", None),
     ("gpl", "general public license", None),
@@ -26,10 +33,36 @@ TEMPLATES = (
     ("mpl", "mozilla public license", None),
     ("epl", "eclipse public license", None),
     ("boost", "boost software license", None),
+    ("zlib", "zlib license", None),
+    ("artistic", "artistic license", None),
     ("cc-by", "licensed under cc by", None),
     ("cc-by", "creative commons attribution", None),
     ("cc-by-nc", "licensed under cc by nc", None),
     ("cc-by-nc", "creative commons attribution noncommercial", None),
+    ("cc-by-sa", "licensed under cc by sa", None),
+    ("cc-by-sa", "creative commons attribution sharealike", None),
+    # names with a version
+    ("apache-2.0", "apache license version 2 0", None),
+    ("gpl-2.0", "gnu general public license version 2", None),
+    ("gpl-3.0", "gnu general public license version 3", None),
+    ("lgpl-2.1", "gnu lesser general public license version 2 1", None),
+    ("lgpl-3.0", "gnu lesser general public license version 3", None),
+    ("agpl-3.0", "gnu affero general public license version 3", None),
+    ("mpl-2.0", "mozilla public license v 2 0", None),
+    ("bsd-2-clause", "bsd 2 clause license", None),
+    ("bsd-3-clause", "bsd 3 clause license", None),
+    ("cc0-1.0", "cc0 1 0 universal", None),
+    # sentences of notices
+    (
+        "gpl-2.0",
+        "gnu general public license as published by the free software foundation either version 2 of the license",
+        None,
+    ),
+    (
+        "gpl-3.0",
+        "gnu general public license as published by the free software foundation either version 3 of the license",
+        None,
+    ),
     ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
     (
         "mit",
@@ -46,6 +79,17 @@ TEMPLATES = (
         "redistribution and use in source and binary forms with or without modification are permitted",
         "redistribution and use in source and binary forms",
     ),
+    (
+        "bsd-3-clause",
+        "endorse or promote products derived from this software without specific prior written permission",
+        "endorse or promote products derived from this software",
+    ),
+    (
+        "bsd-4-clause",
+        "all advertising materials mentioning features or use of this software must display the following acknowledgement",
+        "all advertising materials mentioning features or use of this software",
+    ),
+    *((name.lower(), "spdx license identifier " + name.lower().replace("-", " ").replace(".", " "), None) for name in IDENTIFIERS),
 )
 
 #: Templates that every scan reports as places, by their label.
@@ -86,8 +130,11 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     ``n_base`` (places of the phrases in BASE), ``first_word`` and
     ``last_word`` (their smallest and largest start; null without one),
     ``base_labels``, ``labels`` (of all templates; both comma-joined and
-    sorted) and ``score`` (how rare the found notices' words are: 1 for words
-    in no other text, 0 without a notice).
+    sorted), ``score`` (how rare the found notices' words are: 1 for words
+    in no other text, 0 without a notice) and ``notices`` (``start`` in words,
+    ``words`` and ``label`` of every notice, in order).  Notices may overlap: a
+    name with its version is also the name alone, and the four-clause BSD
+    licence holds the sentences of the shorter ones.
 
     Null and empty texts have no words and no notices.  Rows that repeat a
     doc_id share their places; a row without a doc_id gets none.
@@ -108,7 +155,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         postings, "word string, template int, label string, place int, needed int, phrase array<string>, at int, base boolean"
     )
     lower = F.lower("text")
-    may_match = _any([lower.contains(min(p for p in rare if p in t.split())) for _, t, _ in TEMPLATES])
+    rarest = {p[1]: p[0] for p in reversed(postings)}  # each template's first posting
+    may_match = _any([lower.contains(word) for word in sorted(set(rarest.values()))])
     plain = F.translate("text", _UPPER, _LOWER)
     words = texts.where(may_match).select("doc_id", F.regexp_extract_all(plain, F.lit(WORD), F.lit(0)).alias("words"))
 
@@ -135,6 +183,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         number: max(frequencies.get(p[0], 0) for p in postings if p[1] == number) / total for number in range(len(TEMPLATES))
     }
     rarity = F.element_at(F.create_map(*(F.lit(x) for n, c in commonness.items() for x in (n, 1.0 - c))), F.col("template"))
+    length = F.element_at(F.array(*(F.lit(len(t.split())) for _, t, _ in TEMPLATES)), F.col("template") + 1)
+    notice = F.struct(F.col("start").cast("long").alias("start"), length.alias("words"), "label")
     place, base_label = F.when(F.col("base"), F.col("start")), F.when(F.col("base"), F.col("label"))
     notices = found.groupBy("doc_id").agg(
         F.count(place).alias("n_base"),
@@ -143,9 +193,11 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         F.array_join(F.sort_array(F.collect_set(base_label)), ",").alias("base_labels"),
         F.array_join(F.sort_array(F.collect_set("label")), ",").alias("labels"),
         F.max(rarity).alias("score"),
+        F.sort_array(F.collect_set(notice)).alias("notices"),
     )
     return (
         sizes.drop("known")
         .join(notices, "doc_id", "left")
         .fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
+        .withColumn("notices", F.coalesce("notices", F.array().cast("array<struct<start:bigint,words:int,label:string>>")))
     )

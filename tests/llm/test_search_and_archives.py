@@ -107,6 +107,7 @@ def test_license_notices(spark):
         (3, "mit. licence mit; apache public license"),
         (4, "x " * 50 + next(t for label, t, _ in TEMPLATES if label == "bsd") + " general public license"),
         (5, "Licensed under CC BY-NC 4.0."),
+        (6, "// SPDX-License-Identifier: BSD-3-Clause\n// see the Apache License, Version 2.0"),
     ]
     found = {r.doc_id: r for r in scan_licenses(documents(spark, texts)).collect()}
     assert len(found) == len(texts)
@@ -116,7 +117,26 @@ def test_license_notices(spark):
     assert shown[3] == (0, None, None, "", "")
     assert shown[4] == (1, 64, 64, "gpl", "bsd,gpl")
     assert shown[5] == (0, None, None, "", "cc-by,cc-by-nc")
+    assert shown[6] == (1, 8, 8, "apache", "apache,apache-2.0,bsd-3-clause")
+    assert [tuple(n) for n in found[6].notices] == [(0, 6, "bsd-3-clause"), (8, 2, "apache"), (8, 5, "apache-2.0")]
     assert all(shown[i] == (0, None, None, "", "") for i, _ in ODD)
     assert all(0 <= r.score <= 1 for r in found.values())
     assert {t for _, t, _ in TEMPLATES} >= set(BASE)
     assert scan_licenses(documents(spark, [])).count() == 0
+
+
+def test_license_notices_against_a_plain_search(spark):
+    """Random runs of licence words, where templates overlap, repeat and break off, and one very long text."""
+    chance = random.Random(8)
+    pieces = [t for _, t, _ in TEMPLATES] + ["mit", "license", "public license", "version 2", "other words"]
+    texts = [(i, " ".join(chance.choice(pieces) for _ in range(chance.randint(0, 12)))) for i in range(60)]
+    texts.append((60, "filler " * 200_000 + "MIT License"))
+    for row in scan_licenses(documents(spark, texts)).collect():
+        words = texts[row.doc_id][1].lower().split()
+        expected = set()
+        for label, template, _ in TEMPLATES:
+            key = template.split()
+            starts = [i for i, w in enumerate(words) if w == key[0] and words[i : i + len(key)] == key]
+            expected |= {(i, len(key), label) for i in starts}
+        assert {tuple(n) for n in row.notices} == expected
+        assert row.n_words == len(words)
