@@ -1,8 +1,10 @@
 """Column naming conventions of the catalog.
 
 Dumps use camelCase names (``titleType``); loaded tables use snake_case
-(``title_type``).  The catalog's own columns state both names in their table's spec; these rules serve any other table.  They work on single names; the table-level renames in
-:mod:`screenstats.functions.transforms` apply them to every column at once.
+(``title_type``).  The catalog's own columns state both names in their table's
+spec; these rules serve any other table.  They work on single names; the
+table-level renames in :mod:`screenstats.functions.transforms` apply them to
+every column at once.
 """
 
 from __future__ import annotations
