@@ -1,15 +1,16 @@
 """Movies and people entered twice, and the characters people played."""
 
 import json
+import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
 from screenstats import jobs
 from screenstats.functions.text import normalise
 from screenstats.plans.characters import character_keys, character_portrayals
-from screenstats.plans.duplicates import duplicate_movies, duplicate_people, merge_duplicate_people
+from screenstats.plans.duplicates import duplicate_movies, duplicate_people, merge_duplicate_people, similar_names
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -70,6 +71,28 @@ def test_similar_names_at_the_limit(spark):
     assert expected["t02", "t03"] == (pytest.approx(0.8), 2) and ("t00", "t02") in expected
 
 
+def test_similar_names_of_every_size(spark):
+    """Edits anywhere, in names around the sizes where the search changes, and in one that repeats itself."""
+    rng = random.Random(5)
+    names = {("la " * 40, 2001), ("la " * 41, 2002)}
+    for size in [*range(1, 30), 40, 61]:
+        name = "".join(rng.choices("abcdeé ", k=size))
+        names.add((name, 2000))
+        for _ in range(6):
+            changed = list(name)
+            for _ in range(rng.randint(1, size // 5 + 1)):
+                at = rng.randrange(len(changed) + 1)
+                changed[at : at + rng.randint(0, 1)] = rng.choices("abcdeé ", k=rng.randint(0, 1))
+            names.add(("".join(changed) or "a", rng.randint(1999, 2002)))
+    expected = {}
+    for (a, year), (b, other) in product(names, repeat=2):
+        if len(a) <= len(b) and len(b) - len(a) <= len(b) // 5 and abs(year - other) <= 1 and 5 * (distance := edits(a, b)) <= len(b):
+            expected[a, year, b, other] = pytest.approx(1 - distance / len(b))
+    rows = similar_names(spark.createDataFrame(sorted(names), "name string, year int")).collect()
+    assert len(rows) == len(expected) > 200
+    assert {tuple(r)[:4]: r.similarity for r in rows} == expected
+
+
 def test_merged_people(spark, folder, tmp_path):
     c = jobs.catalog(spark, folder)
     people = {r.nconst: r for r in c.people.collect()}
