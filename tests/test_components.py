@@ -1,5 +1,6 @@
 """Graph steps that must end with a right answer or say that they have none."""
 
+import numpy as np
 import pytest
 
 from screenstats.operators.components import connected_components
@@ -22,6 +23,20 @@ def test_unsettled_scores_are_an_error(spark):
         pagerank(shared, damping=0.9999, max_iterations=2)
 
 
+def test_scores_settle_in_few_rounds(spark):
+    """A long chain of people, each linked to the next by one title, and one without links."""
+    n = 30
+    shared = [(f"t{i}", f"p{i + more:02}") for i in range(n - 1) for more in (0, 1)] + [("alone", f"p{n:02}")]
+    links = np.zeros((n + 1, n + 1))
+    for i in range(n - 1):
+        links[i, i + 1] = links[i + 1, i] = 1
+    moves = links / np.maximum(links.sum(axis=0), 1)
+    moves[:, n] = 1 / (n + 1)
+    expected = np.linalg.solve(np.eye(n + 1) - 0.85 * moves, np.full(n + 1, 0.15 / (n + 1)))
+    found = dict(pagerank(spark.createDataFrame(shared, "tconst string, nconst string"), max_iterations=50).collect())
+    assert [found[f"p{i:02}"] for i in range(n + 1)] == pytest.approx(expected, abs=1e-10)
+
+
 def test_columns_of_an_empty_table_are_profiled(spark):
     found = column_null_profile({"t": spark.createDataFrame([], "a int, b string")}).collect()
     assert sorted(tuple(r) for r in found) == [("t", "a", 0, 0, 0), ("t", "b", 0, 0, 0)]
