@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from screenstats.llm import language_id
 from screenstats.llm.language_id import SYMBOLS, identify_languages, letter_runs, train_language_models
@@ -76,14 +77,32 @@ def test_every_text_gets_its_language(spark, models):
     assert identify_languages(documents(spark, []), models).count() == 0
 
 
-def test_rare_runs_leave_their_share_to_shorter_ones(spark, monkeypatch):
-    monkeypatch.setattr(language_id, "ENTRIES", 150)
-    small = train_language_models(spark.createDataFrame(TEXTS, "lang string, text string"))
+@pytest.fixture(scope="module")
+def small(spark):
+    """The same texts, with arrays that hold few of the runs."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(language_id, "ENTRIES", 150)
+        return train_language_models(spark.createDataFrame(TEXTS, "lang string, text string"))
+
+
+def test_rare_runs_leave_their_share_to_shorter_ones(spark, small):
     assert all(len(table.keys) <= 150 for table in small.runs + small.contexts)
     # after any letters, the chances of all letters still add up to one
-    for before in (0, ord("a"), ord("a") << 16 | ord("b"), ord("学")):
-        chances = np.exp2(-small.bits((before << 16) + np.arange(SYMBOLS)))
-        assert chances.sum(axis=0) == pytest.approx(np.ones(4))
+    before = (0, ord("a"), ord("a") << 16 | ord("b"), ord("学"))
+    runs = spark.range(SYMBOLS).selectExpr(f"explode(array{before}) before", "id").selectExpr("before", "cast(before as long) * 65536 + id run")
+    bits = small.joined_bits(runs.crossJoin(spark.createDataFrame([(x,) for x in small.languages], "lang string")))
+    sums = bits.groupBy("before", "lang").agg(F.sum(F.pow(F.lit(2.0), -F.col("bits")))).collect()
+    assert len(sums) == 16 and [r[2] for r in sums] == pytest.approx([1] * 16)
+
+
+def test_runs_beyond_the_arrays_count_in_full(spark, models, small):
+    assert models.whole and not small.whole
+    assert small.expected == pytest.approx(models.expected) and small.text_spread == pytest.approx(models.text_spread)
+    texts = [t for _, t in TEXTS] + ["学习历史", "勉強", "qqzz 新しい x", "12", None, TEXTS[0][1]]
+    docs = documents(spark, [*enumerate(texts), (3, "习历")])  # ids may repeat
+    found, exact = (sorted(map(tuple, identify_languages(docs, m).collect())) for m in (small, models))
+    assert [(r[:2], r[3]) for r in found] == [(r[:2], r[3]) for r in exact]
+    assert [r[2] for r in found] == pytest.approx([r[2] for r in exact])
 
 
 def test_remembered_words_are_bounded(models, monkeypatch):
