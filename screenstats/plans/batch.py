@@ -8,9 +8,11 @@ manifest of report names and row counts is returned.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from screenstats.plans import questions as q
@@ -19,6 +21,9 @@ from screenstats.sinks.tsv import export_report
 
 Question = Callable[[Catalog, "int | None"], DataFrame]
 
+#: Questions answered at the same time, so that one's last tasks leave no cores idle.
+AT_ONCE = 4
+
 # The report's questions in report order; answer N is exported as task.N.
 QUESTIONS: tuple[tuple[str, Question], ...] = (
     ("top_recent_genres", lambda c, y: q.top_recent_genres(c.titles, c.ratings, as_of_year=y)),
@@ -49,12 +54,16 @@ def answers(catalog: Catalog, as_of_year: int | None = None) -> list[tuple[str,
     return [(f"task.{i}", fn(catalog, as_of_year)) for i, (_, fn) in enumerate(QUESTIONS, start=1)]
 
 
+def at_once(spark: SparkSession, work: Callable[[Any], Any], items: Iterable[Any]) -> list[Any]:
+    """``work`` done on every item, AT_ONCE of them at a time; the results are in the items' order."""
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        return [job.result() for job in [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]]
+
+
 def export_answers(catalog: Catalog, out: str, as_of_year: int | None = None) -> dict[str, DataFrame]:
     """Export every answer on a cleaned catalog into ``out``; the answers stay persisted, by report name."""
-    found = {}
-    for name, answer in answers(catalog, as_of_year):
-        found[name] = answer.persist(StorageLevel.MEMORY_AND_DISK)
-        export_report(found[name], out, name)
+    found = {name: answer.persist(StorageLevel.MEMORY_AND_DISK) for name, answer in answers(catalog, as_of_year)}
+    at_once(catalog.titles.sparkSession, lambda name: export_report(found[name], out, name), found)
     return found
 
 

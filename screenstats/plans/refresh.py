@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from screenstats.plans.batch import answers, export_answers
+from screenstats.plans.batch import answers, at_once, export_answers
 from screenstats.plans.catalog import Catalog, clean_catalog, persist_catalog, release_catalog
 
 
@@ -30,10 +30,15 @@ def refresh_report(spark: SparkSession, before: Catalog, after: Catalog, out: st
     """Export the report over the refreshed catalog into ``out`` and count how much each answer changed."""
     catalogs = [persist_catalog(clean_catalog(c)) for c in (before, after)]
     try:
-        new, found = export_answers(catalogs[1], out, as_of_year), []
-        for name, old in answers(catalogs[0], as_of_year):
-            found.append((name, *changed_rows(old, new[name]).first()))
+        new = export_answers(catalogs[1], out, as_of_year)
+
+        def compare(report: tuple[str, DataFrame]) -> tuple:
+            name, old = report
+            counts = changed_rows(old, new[name]).first()
             new[name].unpersist()
+            return name, *counts
+
+        found = at_once(spark, compare, answers(catalogs[0], as_of_year))
     finally:
         for catalog in catalogs:
             release_catalog(catalog)

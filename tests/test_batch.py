@@ -1,6 +1,7 @@
 """The batch report writes twenty single-file reports matching the answers."""
 
 import csv
+from threading import Barrier
 
 from screenstats.plans import batch
 from screenstats.plans.catalog import clean_catalog, load_catalog
@@ -26,3 +27,8 @@ def test_report_batch_on_hand_catalog(spark, tmp_path):
     assert again == manifest
     visible = sorted(p.name for p in out.iterdir() if not p.name.startswith("."))
     assert visible == sorted(f"task.{i}.tsv" for i in range(1, 21))
+
+
+def test_questions_are_answered_side_by_side(spark):
+    together = Barrier(2, timeout=30)
+    assert batch.at_once(spark, lambda item: (together.wait() >= 0, item), range(6)) == [(True, i) for i in range(6)]
