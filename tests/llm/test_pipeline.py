@@ -3,6 +3,7 @@
 import corpus_pipeline
 from pyspark.sql import functions as F
 
+from screenstats.llm import language_id
 from tests.llm.rows import corpus, documents, words
 
 
@@ -41,3 +42,13 @@ def test_every_row_is_judged_by_itself(spark):
 def test_whole_run(spark, data_dir):
     assert corpus_pipeline.run(spark, f"{data_dir}/sf0.001").count() > 0
     assert corpus_pipeline.run(spark, f"{data_dir}/odd").count() > 0
+
+
+def test_languages_with_many_letter_runs_drop_the_same_documents(spark, monkeypatch):
+    """Workers that hold few runs of letters judge the made-up texts as those that hold all."""
+    docs = documents(spark, [*corpus(), (999, "日本語 の 文章")]).withColumn("lang", F.when(F.col("doc_id") < 30, "xx"))
+    kept = []
+    for entries in (1_000_000, 100):
+        monkeypatch.setattr(language_id, "ENTRIES", entries)
+        kept.append(sorted(r.doc_id for r in corpus_pipeline.known_languages(spark, docs, "").collect()))
+    assert kept[0] == kept[1] and 59 in kept[0] and 999 not in kept[0]
