@@ -104,7 +104,8 @@ def _pieces(definition, end_id: int, length: int):
         for batch in batches:
             docs, starts, lengths, totals, tokens = [], [], [], [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = memoryview(encoder.encode(text.as_py() or "") + end)
+                # bytes, as Arrow never frees a memoryview that it took a value from
+                ids = encoder.encode(text.as_py() or "") + end
                 total = len(ids) // 4
                 for start in range(0, total, length):
                     piece = ids[4 * start : 4 * (start + length)]

@@ -3,10 +3,13 @@
 import os
 import random
 import sys
+import tracemalloc
 import zlib
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -53,6 +56,24 @@ def test_remembered_words_are_bounded_by_bytes(monkeypatch):
     assert sum(sys.getsizeof(word) + sys.getsizeof(ids) for word, ids in held.items()) < 1 << 20
 
 
+def test_ids_of_packed_texts_are_freed(monkeypatch):
+    monkeypatch.setattr(packing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    with open(WORDS, encoding="utf-8") as file:
+        definition = SimpleNamespace(value=file.read())
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array(["a b c d " * 10_000])], ["doc_id", "text"])
+    pieces = packing._pieces(definition, 2, 4096)(batch for _ in range(101))
+    next(pieces)
+    tracemalloc.start()
+    try:
+        before, _ = tracemalloc.get_traced_memory()
+        for _ in pieces:
+            pass
+        after, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert after - before < 1 << 20  # each batch has 160 kB of ids
+
+
 def test_letters_and_signs_of_packed_words_equal_the_library():
     """Made-up texts of signs, accents, contractions and added tokens in any order."""
     chance, library = random.Random(7), Tokenizer.from_file(WORDS)
