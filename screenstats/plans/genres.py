@@ -8,10 +8,10 @@ title's genre scores are the mean of its tokens' distributions; the best
 genre is always predicted, and further genres (up to ``max_genres``) when
 they score at least ``keep_ratio`` of the best.
 
-Training and scoring are joins and aggregations keyed by title or by token:
-nothing is gathered per title, and a token shared by most titles (a common
-type) is combined map-side before its join, which adaptive execution splits
-if it is skewed.
+Training and scoring are joins and aggregations keyed by title or by token.
+The tokens of a title stay together, with its genres.  The most frequent tokens
+have a share in every genre; these few are sent to all tasks, so that a title's
+scores are summed where its tokens are.  Only rarer tokens travel to be joined.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from screenstats.session import cut_lineage
 
 SMOOTHING = 2.0
+#: Tokens, the most frequent ones, whose genres are sent to all tasks.
+COMMON = 10_000
 WORD = r"[\p{L}\p{M}\p{Nd}]+"
 
 
@@ -46,7 +48,7 @@ def title_tokens(titles: DataFrame, credits: DataFrame, aliases: DataFrame) -> D
     words = own_words.unionByName(alias_words).select(
         "tconst", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)).alias("w")
     ).select("tconst", F.concat(F.lit("word="), F.col("w")).alias("token"))
-    return attrs.unionByName(cast).unionByName(words).distinct()
+    return attrs.unionByName(cast).unionByName(words).repartition("tconst").distinct()
 
 
 def title_labels(titles: DataFrame) -> DataFrame:
@@ -62,13 +64,17 @@ def fit(tokens: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame, Dat
     Returns (token, genre, lift) -- how far a token's smoothed share of a
     genre exceeds what smoothing alone gives it -- (token, a) with ``a`` the
     weight smoothing keeps on the prior for that token, and (genre, prior)."""
-    tagged = labels.select("tconst").distinct()
-    n_tagged = max(tagged.count(), 1)
+    return learn(tokens.join(labels.groupBy("tconst").agg(F.collect_set("genre").alias("genres")), "tconst"), labels)
+
+
+def learn(token_titles: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What :func:`fit` returns, from tokens that have the ``genres`` of their tagged title beside them."""
+    n_tagged = max(labels.select("tconst").distinct().count(), 1)
     prior = labels.groupBy("genre").agg((F.count(F.lit(1)) / F.lit(float(n_tagged))).alias("prior"))
-    token_titles = tokens.join(tagged, "tconst", "left_semi")
     totals = token_titles.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
     weights = totals.select("token", (F.lit(SMOOTHING) / (F.col("n") + SMOOTHING)).alias("a"))
-    counts = token_titles.join(labels, "tconst").groupBy("token", "genre").agg(F.count(F.lit(1)).alias("c"))
+    genres = token_titles.select("token", F.explode("genres").alias("genre"))
+    counts = genres.groupBy("token", "genre").agg(F.count(F.lit(1)).alias("c"))
     lifts = counts.join(totals, "token").select("token", "genre", (F.col("c") / (F.col("n") + SMOOTHING)).alias("lift"))
     return lifts, weights, prior
 
@@ -97,7 +103,12 @@ def predict(
             F.count("a").alias("seen"),
         )
     )
-    lifted = tokens.join(lifts, "token").groupBy("tconst", "genre").agg(F.sum("lift").alias("lift"))
+    common = F.broadcast(cut_lineage(weights.orderBy("a", "token").limit(COMMON).select("token"), "common-tokens"))
+    lifts = cut_lineage(lifts, "token-genres")
+    often = tokens.join(F.broadcast(lifts.join(common, "token", "left_semi")), "token")
+    seldom = tokens.join(common, "token", "left_anti").join(lifts.join(common, "token", "left_anti"), "token")
+    lifted = often.select("tconst", "genre", "lift").unionByName(seldom.select("tconst", "genre", "lift"))
+    lifted = lifted.groupBy("tconst", "genre").agg(F.sum("lift").alias("lift"))
     base = F.col("a_sum") + F.col("k") - F.col("seen")
     scored = (
         lifted.join(per_title, "tconst")
@@ -126,7 +137,9 @@ def predict(
 
 def genre_classifier(titles: DataFrame, credits: DataFrame, aliases: DataFrame) -> DataFrame:
     """Predicted genres for every title without genres."""
-    tokens = cut_lineage(title_tokens(titles, credits, aliases), "title-tokens")  # read by every step below
-    lifts, weights, prior = fit(tokens, title_labels(titles))
-    untagged = titles.filter(F.col("genres").isNull()).select("tconst")
-    return predict(tokens.join(untagged, "tconst", "left_semi"), lifts, weights, prior)
+    genres = F.filter(F.array_distinct(F.flatten(F.collect_list("genres"))), lambda genre: genre != "")
+    by_title = titles.groupBy("tconst").agg(genres.alias("genres"), F.bool_or(F.col("genres").isNull()).alias("untagged"))
+    tokens = title_tokens(titles, credits, aliases).join(by_title, "tconst")
+    tokens = cut_lineage(tokens.where("untagged or size(genres) > 0"), "title-tokens")  # read by every step below
+    lifts, weights, prior = learn(tokens.where("size(genres) > 0"), title_labels(titles))
+    return predict(tokens.where("untagged").select("tconst", "token"), lifts, weights, prior)

@@ -89,3 +89,12 @@ def test_genre_classifier_covers_untagged_titles(spark, data_dir):
     untagged = jobs.catalog(spark, folder).titles.filter(F.col("genres").isNull())
     assert sorted(r[0] for r in out.select("tconst").collect()) == sorted(r[0] for r in untagged.select("tconst").collect())
     assert out.filter(F.size("predicted_genres") < 1).count() == 0
+
+
+def test_genres_do_not_depend_on_how_tokens_travel(spark, data_dir, monkeypatch):
+    from screenstats.plans import genres as gn
+
+    folder = f"{data_dir}/sf0.001"
+    found = jobs.genre_classifier(spark, folder).collect()
+    monkeypatch.setattr(gn, "COMMON", 5)
+    assert sorted(jobs.genre_classifier(spark, folder).collect()) == sorted(found)
