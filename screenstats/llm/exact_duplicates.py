@@ -130,6 +130,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         ),
         "groups",
     )
+    store.keep("identity", "groups")
     alone = F.col("group_size").isNull()
     return rows.join(groups, ["n_blocks", "name"], "left").select(
         "doc_id",

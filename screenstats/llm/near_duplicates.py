@@ -203,6 +203,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     components = connected_components(links, store)
     groups = distinct.join(components, distinct.doc_id == components.node, "left").where("copied or node is not null")
     groups = store.save(groups.select(*same, F.coalesce("component", "doc_id").alias("component_id")), "groups")
+    store.keep("features", "groups")
     component = F.coalesce("component_id", "doc_id")
     return features.join(groups, same, "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")

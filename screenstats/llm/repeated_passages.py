@@ -200,6 +200,7 @@ def cut_repeated_passages(docs: DataFrame, window: int = 50, carry: Column | Non
     repeated = repeated.agg(F.collect_set("run").alias("runs"))
 
     removals = store.save(copies.join(repeated, "doc_id", "full"), "removals")
+    store.keep("removals")
     kind = carrying.schema["carried"].dataType.simpleString()
     return (
         carrying.join(removals, "doc_id", "left")

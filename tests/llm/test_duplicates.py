@@ -3,6 +3,7 @@
 import hashlib
 import re
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from screenstats.llm.exact_duplicates import BLOCK_BYTES, exact_duplicates
 from screenstats.llm.hashing import word_hashes
 from screenstats.llm.near_duplicates import near_duplicates
 from screenstats.llm.repeated_passages import _anchors, cut_repeated_passages
+from screenstats.session import shared_dir
 from tests.llm.rows import corpus, documents, words
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -133,3 +135,19 @@ def test_anchors_of_every_length():
     for n in range(120):
         texts = pa.array([" ".join(f"w{i}" for i in range(n))])
         assert len(_anchors(*word_hashes(texts, lower=False), 50)) == max(n - 49, 0)
+
+
+@pytest.mark.parametrize(
+    ("operator", "label", "needed"),
+    [
+        (exact_duplicates, "exact-duplicates", {"identity", "groups"}),
+        (near_duplicates, "near-duplicates", {"features", "groups"}),
+        (cut_repeated_passages, "repeated-passages", {"removals"}),
+    ],
+)
+def test_only_tables_that_the_result_reads_stay_on_disk(spark, operator, label, needed):
+    before = set(Path(shared_dir(spark).removeprefix("file:")).glob(f"{label}-*"))
+    result = operator(documents(spark, corpus()))
+    (folder,) = set(Path(shared_dir(spark).removeprefix("file:")).glob(f"{label}-*")) - before
+    assert {table.name.rsplit("-", 1)[0] for table in folder.iterdir()} == needed
+    assert result.count() == len(corpus())
