@@ -1,6 +1,7 @@
 """Jobs over several tables: similar movies, documents, releases, matched lists and histories."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from screenstats import jobs
 from screenstats.functions.text import normalise
 from screenstats.plans.rating_history import apply_to_history
-from screenstats.plans.similar import similar_movies
+from screenstats.plans.similar import LARGEST_SET, _frequent_pairs, similar_movies
 from screenstats.sinks.releases import current_release, publish
 
 
@@ -50,6 +51,26 @@ def test_similar_movies(spark, folder, frequent):
     assert good >= 0.99 * exact > 0
 
 
+def test_movies_meet_only_those_that_can_reach_their_list(spark):
+    """Made-up movies with up to eight frequent features; all pairs would be nearly 160,000."""
+    chance, weight = random.Random(5), {f"f{i}": 1.0 + i for i in range(8)}
+    movies = []
+    for i in range(400):
+        common = sorted(chance.sample(sorted(weight), chance.choice([1, 2, 2, 3, 3, 6])))
+        norm = math.sqrt(sum(weight[f] for f in common) + chance.choice([0, 20, 90]) * chance.random())
+        movies.append((f"m{i:03}", norm, [(f, weight[f]) for f in common]))
+    columns = "tconst string, norm double, common array<struct<feature: string, weight: double>>"
+    scores, met = defaultdict(dict), _frequent_pairs(spark.createDataFrame(movies, columns), 5).collect()
+    for row in met:
+        scores[row.tconst][row.similar_tconst] = max(row.both / row.norms, scores[row.tconst].get(row.similar_tconst, 0))
+    for movie, norm, common in movies:
+        exact = [sum(w for _, w in {*common} & {*c}) / (norm * n) for m, n, c in movies if m != movie]
+        best = sorted(scores[movie].values(), reverse=True)[:5]
+        if len(common) <= LARGEST_SET:
+            assert best == pytest.approx(sorted(exact, reverse=True)[:5])
+    assert len(met) < 25 * len(movies)
+
+
 def test_documents_hold_every_row_of_a_title(spark, folder):
     def gathered(table, key, *columns):
         rows = defaultdict(list)
